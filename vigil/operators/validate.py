@@ -42,10 +42,12 @@ class RunContext:
     run_id: str
     run_at: dt.datetime
     session_id: str = field(default_factory=lambda: str(secrets.randbelow(10**11) + 10**11))
+    #: The date checks measure age against; the run time when not given.
+    as_of: dt.datetime | None = None
 
     @property
     def check_context(self) -> CheckContext:
-        return CheckContext(as_of=self.run_at)
+        return CheckContext(as_of=self.as_of or self.run_at)
 
 
 @dataclass(frozen=True)
