@@ -357,6 +357,26 @@ def run_validation(
     return RunOutcome(verdicts=written, status=run_status(written), log=log, errors=errors)
 
 
+def resume_validation(
+    tables: dict[str, TableInput], checks: list[Check], skipped: list[Skipped], registry: CheckRegistry,
+    ctx: RunContext, store: VerdictStore, run_log: AppendLog | None = None,
+) -> tuple[RunOutcome, bool]:
+    """Run again under the same run id after a stop part way.
+
+    A run whose id already has a partition in the store is unfinished (or
+    being repeated); the new attempt replaces exactly that partition, so the
+    store ends with one complete verdict set and every other run untouched.
+    Returns the outcome and whether an earlier attempt was found.
+    """
+    restarted = ctx.run_id in store.run_ids()
+    if restarted and run_log is not None:
+        spark = next(iter(tables.values())).df.sparkSession
+        note = [(ctx.session_id, 0, ctx.run_at, "VALIDATE_DATA_QUALITY", "RESTART", "WARNING", None, None, None, None,
+                 f"run {ctx.run_id} found unfinished; its partial verdicts are replaced")]
+        run_log.append(spark.createDataFrame(note, RUN_LOG_SCHEMA))
+    return run_validation(tables, checks, skipped, registry, ctx, store, run_log), restarted
+
+
 def validation_summary_of(verdicts: DataFrame) -> DataFrame:
     """Total, valid, invalid and error verdicts per table, column and rule."""
     no_error = F.col("error_message").isNull()
@@ -375,5 +395,5 @@ def validation_summary_of(verdicts: DataFrame) -> DataFrame:
 __all__ = [
     "VERDICT_COLUMNS", "RunContext", "CheckError", "TableInput", "RunOutcome", "make_run_id",
     "plan_checks", "verdict_rows", "error_rows", "validate_table", "validate_schema", "run_status",
-    "run_log_rows", "run_validation", "validation_summary_of", "record_id",
+    "run_log_rows", "run_validation", "resume_validation", "validation_summary_of", "record_id",
 ]

@@ -323,7 +323,9 @@ def validate_table_run_job(spark: SparkSession, folder: str) -> DataFrame:
 
 _ERROR_ROWS_SQL = """
 SELECT 'DQ_1740787200' AS validation_id, k.obj AS table_name, k.col AS column_name, k.rule_code,
-       'ERROR' AS record_id, false AS is_valid, 'error' AS error_message,
+       'ERROR' AS record_id, false AS is_valid,
+       CASE WHEN k.function_name NOT IN """ + KNOWN_FUNCTIONS_SQL_PART + """ THEN 'unknown check function ' || k.function_name
+            ELSE 'column ' || k.col || ' not found in ' || k.obj END AS error_message,
        TIMESTAMP '2025-03-01 00:00:00' AS validation_timestamp
 FROM ok_checks k
 WHERE k.obj IN ('CRM_CUSTOMER', 'CRM_ADDRESS')
