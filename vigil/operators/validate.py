@@ -286,7 +286,11 @@ def run_log_rows(
 
 @dataclass
 class RunOutcome:
-    """What a written run leaves behind."""
+    """What a written run leaves behind.
+
+    ``verdicts`` reads the run's partition as written; a later write of the
+    same run id replaces those files, so read it again after a rerun.
+    """
 
     verdicts: DataFrame
     status: DataFrame
