@@ -1,8 +1,9 @@
 """Rules and bindings as tables: the rule catalog, current bindings, checks.
 
-Control tables are small and of fixed size (rules, tag assignments), so the
-few joins here are broadcast; only the resolved check list, one row per
-binding, is ever collected to the driver.
+Control tables (rules, tag assignments) are small by nature; the rules side
+of the binding join is broadcast once its row count has been checked, and
+only the resolved check list, one row per binding, is ever collected to the
+driver.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.functions.text import list_literal_entries
+from vigil.operators.sizing import broadcast_within
 
 VALIDATOR = "VALIDATOR"
 CLEANER = "CLEANER"
@@ -174,7 +176,7 @@ def resolve_bindings(bindings: DataFrame, catalog: DataFrame) -> DataFrame:
         "rule_set", "rule_code", "kind", "function_name", "value_type", "allowed_values",
         "expression", "threshold", "active", "description",
     )
-    joined = bindings.join(F.broadcast(rules), ["rule_set", "rule_code"], "left")
+    joined = bindings.join(broadcast_within(rules), ["rule_set", "rule_code"], "left")
     status = (
         F.when(F.col("active").isNull(), F.lit("RULE_NOT_FOUND"))
         .when(~F.col("active"), F.lit("INACTIVE"))

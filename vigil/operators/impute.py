@@ -54,6 +54,7 @@ def predict(model: NaiveBayesModel, df: DataFrame, key: str) -> DataFrame:
     """
     rows = df.select(key, *[F.coalesce(F.col(f).cast("string"), F.lit("\u0000null")).alias(f) for f in model.features])
     paired = rows.withColumn("cls", F.explode(F.array(*[F.lit(c) for c in model.labels])))
+    # One row per class; the classes are a list the driver holds.
     paired = paired.join(F.broadcast(model.classes), "cls")
     logp = F.log(F.col("n_cls") / F.lit(float(model.total)))
     for f, counts in model.features.items():

@@ -51,6 +51,7 @@ def exact_column_profile(df: DataFrame) -> DataFrame:
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), _text(df, c).alias("v")) for c in df.columns]))
     ).where(F.col("v").isNotNull())
     distinct = long.select("column_name", "v").distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    # One row per column of ``df``.
     out = basic.join(F.broadcast(distinct), "column_name", "left")
     return out.select(
         "column_name", "n_rows", "n_null", "n_blank",
@@ -83,6 +84,7 @@ def value_frequency_top_k(df: DataFrame, lists: dict[str, list[str]], k: int = 1
         [(c.upper(), v) for c, vs in lists.items() for v in vs], "column_name string, value string"
     ).distinct().withColumn("in_list", F.lit(True))
     top = top_k_per_group(counts, ["column_name"], [F.desc("n_rows"), F.asc("value")], k)
+    # ``allowed`` comes from lists the driver holds.
     return top.join(F.broadcast(allowed), ["column_name", "value"], "left").select(
         "column_name", "rank", "value", "n_rows", F.coalesce("in_list", F.lit(False)).alias("in_list")
     )
@@ -95,6 +97,7 @@ def infer_value_lists(df: DataFrame, lists: dict[str, list[str]], min_share: flo
     allowed = df.sparkSession.createDataFrame(
         [(c.upper(), v) for c, vs in lists.items() for v in vs], "column_name string, value string"
     ).distinct().withColumn("in_list", F.lit(True))
+    # ``totals`` has one row per listed column; ``allowed`` comes from lists the driver holds.
     shared = counts.join(F.broadcast(totals), "column_name").withColumn("share", F.col("n_rows") / F.col("total"))
     return shared.where(F.col("share") >= min_share).join(F.broadcast(allowed), ["column_name", "value"], "left").select(
         "column_name", "value", "n_rows", "share", F.coalesce("in_list", F.lit(False)).alias("in_list")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.operators.sizing import broadcast_within
 from vigil.operators.validate import ERROR_RECORD_ID, validation_summary_of
 
 CHECK_KEY = ["table_name", "column_name", "rule_code"]
@@ -33,6 +34,7 @@ def latest_run(results: DataFrame) -> DataFrame:
 def latest_run_rows(results: DataFrame) -> DataFrame:
     """The verdict rows of the latest run (semi-join on a one-row result)."""
     latest = latest_run(results).select("validation_id")
+    # ``latest`` is one row by construction.
     return results.join(F.broadcast(latest), "validation_id", "left_semi")
 
 
@@ -58,7 +60,7 @@ def rule_scorecard(results: DataFrame, check_rules: DataFrame) -> DataFrame:
     pct = F.round(
         F.col("valid_count").cast("decimal(20,0)") * F.lit(100) / F.col("total_records").cast("decimal(20,0)"), 2
     ).cast("double")
-    return per_check.join(F.broadcast(rules), "rule_code").select(
+    return per_check.join(broadcast_within(rules), "rule_code").select(
         *CHECK_KEY, "description", "total_records", "valid_count", "invalid_count", "error_count",
         pct.alias("success_percentage"),
     )
@@ -289,6 +291,7 @@ def sampled_pass_rate(results: DataFrame, run_id: str, sample_size: int = 20_000
     sizes = pop.groupBy(*CHECK_KEY).agg(F.count(F.lit(1)).alias("n_pop"))
     k = float(sample_size)
     rate = F.least(F.lit(1.0), (F.lit(k) + F.lit(10.0) * F.sqrt(F.lit(k)) + F.lit(100.0)) / F.col("n_pop"))
+    # One row per check of the run.
     keyed = pop.join(F.broadcast(sizes.withColumn("rate", rate)), CHECK_KEY).withColumn("u", F.rand(seed))
     pre = keyed.where(F.col("u") < F.col("rate"))
     w = Window.partitionBy(*CHECK_KEY).orderBy("u")
