@@ -76,3 +76,58 @@ def test_fuzzy_duplicates_match_all_pairs(spark, sf):
                 want.add((ka, kb, f, last))
     got = {tuple(r) for r in matching.fuzzy_duplicate_customers_job(spark, sf).collect()}
     assert got == want and want
+
+
+def _brute_pairs(people, threshold=90):
+    want = set()
+    blocks = defaultdict(list)
+    for k, blk, f, last in people:
+        blocks[blk].append((k, f.strip(" ").lower(), last.strip(" ").lower()))
+    for rows in blocks.values():
+        for (ka, fa, la), (kb, fb, lb) in itertools.combinations(sorted(rows), 2):
+            f, last = _score(fa, fb), _score(la, lb)
+            if f >= threshold and last >= threshold:
+                want.add((ka, kb, f, last))
+    return want
+
+
+def test_fuzzy_duplicates_hot_block(spark):
+    import random
+
+    from vigil.operators.entity import fuzzy_duplicates
+
+    # Made-up people: one block holds most rows and one first name most of
+    # those, with last names one or two edits apart, repeats, empty names
+    # and padded whitespace.
+    rng = random.Random(7)
+    bases = ["jonathan", "johnson", "smithers", "anderssen", "o'connell", "müller", "x"]
+
+    def near(word):
+        w = list(word)
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            op, pos = rng.choice("ids"), rng.randrange(len(w) + 1)
+            if op == "i":
+                w.insert(pos, rng.choice("aeiou"))
+            elif w and pos < len(w):
+                if op == "d":
+                    del w[pos]
+                else:
+                    w[pos] = rng.choice("aeiou")
+        return "".join(w)
+
+    people = []
+    for k in range(400):
+        blk = 1 if k % 5 else rng.choice([2, 3])
+        first = "christopher" if rng.random() < 0.7 else near(rng.choice(bases))
+        last = near(rng.choice(bases))
+        if k % 37 == 0:
+            first, last = "", ""
+        if k % 41 == 0:
+            first = "  " + first.upper() + " "
+        people.append((k, blk, first, last))
+    df = spark.createDataFrame(people, "k long, blk int, fn string, ln string")
+    want = _brute_pairs(people)
+    assert len(want) > 100
+    for hot_pairs in (10_000, 0, 10**9):
+        got = {tuple(r) for r in fuzzy_duplicates(df, "k", ["blk"], "fn", "ln", 90, hot_pairs).collect()}
+        assert got == want, hot_pairs

@@ -146,42 +146,101 @@ def _probe_keys(name: Column, lb: Column, lo_map: Column, hi_map: Column, tau_ma
     return F.flatten(F.transform(F.sequence(lo, hi), per_length))
 
 
+#: A (block, first-name key) group whose index rows times probe rows exceed
+#: this is hot: its pairs must also share a last-name key.
+HOT_GROUP_PAIRS = 10_000
+
+
 def fuzzy_duplicates(
-    people: DataFrame, key: str, block: list[str], first: str, last: str, threshold: int = 90
+    people: DataFrame, key: str, block: list[str], first: str, last: str, threshold: int = 90,
+    hot_pairs: int = HOT_GROUP_PAIRS,
 ) -> DataFrame:
     """Pairs of keys a < b in the same block whose first and last names both
     score at least ``threshold`` (trimmed, lower-cased; two empty names score
-    100).  Returns sk_a, sk_b, first_score, last_score."""
+    100).  Returns sk_a, sk_b, first_score, last_score.
+
+    Rows with identical normalised names in a block pair up by an equi-join
+    (every such pair qualifies with 100 and 100).  Distinct names are paired
+    from distinct (block, first, last) tuples: every qualifying pair shares a
+    first-name key (a segment of one first name found in the other).  A key
+    group whose pair count stays within ``hot_pairs`` pairs its members
+    directly.  In a hot group (a common first name in a large block) the
+    members must also share a last-name key, the same segment test on the
+    last names, so a common first name never pairs with every last name.
+    Both paths are exact; the scores decide.
+    """
     rows = people.where(F.col(first).isNotNull() & F.col(last).isNotNull())
     for b in block:
         rows = rows.where(F.col(b).isNotNull())
     norm = rows.select(
         F.col(key).alias("k"), *[F.col(b) for b in block],
         F.lower(F.trim(F.col(first))).alias("fn"), F.lower(F.trim(F.col(last))).alias("ln"),
-    ).withColumn("flen", F.length("fn")).persist(StorageLevel.MEMORY_AND_DISK)
-    max_len = norm.agg(F.max("flen")).first()[0] or 0
-    # Small per-length tables (one entry per name length present), as literal maps.
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    names = norm.select(*block, "fn", "ln").distinct().select(
+        *block, F.struct("fn", "ln").alias("t"), "fn", "ln",
+        F.length("fn").alias("flen"), F.length("ln").alias("llen"),
+    )
+    max_len = names.agg(F.greatest(F.max("flen"), F.max("llen"))).first()[0] or 0
+    # Per-length bounds for every name length present, as literal maps.
     tau = {n: max_indel(n, threshold) for n in range(max_len + 1)}
     lo = {n: min(_partner_lengths(n, threshold), default=n) for n in range(max_len + 1)}
     hi = {n: min(max(_partner_lengths(n, threshold), default=n), max_len) for n in range(max_len + 1)}
     tau_map, lo_map, hi_map = _map_lit(tau), _map_lit(lo), _map_lit(hi)
-    index = norm.select(
-        *block, F.col("k").alias("k_a"), F.inline(_segment_keys(F.col("fn"), F.col("flen"), F.element_at(tau_map, F.col("flen"))))
+
+    def segments(name: str, length: str) -> Column:
+        return _segment_keys(F.col(name), F.col(length), F.element_at(tau_map, F.col(length)))
+
+    def probes(name: str, length: str) -> Column:
+        return _probe_keys(F.col(name), F.col(length), lo_map, hi_map, tau_map)
+
+    fkey = [*block, "la", "i", "seg"]
+    index = names.select(*block, F.col("t").alias("x"), "ln", "llen", F.inline(segments("fn", "flen")))
+    probe = names.select(*block, F.col("t").alias("y"), "ln", "llen", F.inline(probes("fn", "flen")))
+    n_index = index.groupBy(*fkey).agg(F.count(F.lit(1)).alias("n_i"))
+    n_probe = probe.groupBy(*fkey).agg(F.count(F.lit(1)).alias("n_p"))
+    hot = (
+        n_index.join(n_probe, fkey)
+        .where(F.col("n_i") * F.col("n_p") > hot_pairs)
+        .select(*fkey, F.lit(True).alias("hot"))
     )
-    probe = norm.select(
-        *block, F.col("k").alias("k_b"), F.inline(_probe_keys(F.col("fn"), F.col("flen"), lo_map, hi_map, tau_map))
+    index = index.join(hot, fkey, "left").persist(StorageLevel.MEMORY_AND_DISK)
+    probe = probe.join(hot, fkey, "left").persist(StorageLevel.MEMORY_AND_DISK)
+    cold = (
+        index.where(F.col("hot").isNull()).select(*fkey, "x")
+        .join(probe.where(F.col("hot").isNull()).select(*fkey, "y"), fkey)
+        .select(*block, "x", "y")
     )
+    lkey = ["la_l", "i_l", "seg_l"]
+
+    def last_keys(keys: Column) -> Column:
+        return F.transform(keys, lambda s: F.struct(s["la"].alias("la_l"), s["i"].alias("i_l"), s["seg"].alias("seg_l")))
+
+    hot_x = index.where(F.col("hot")).select(*fkey, "x", F.inline(last_keys(segments("ln", "llen"))))
+    hot_y = probe.where(F.col("hot")).select(
+        *fkey, "y", F.inline(last_keys(_probe_keys(F.col("ln"), F.col("llen"), lo_map, hi_map, tau_map)))
+    )
+    warm = hot_x.join(hot_y, [*fkey, *lkey]).select(*block, "x", "y")
     cand = (
-        index.join(probe, [*block, "la", "i", "seg"])
-        .where(F.col("k_a") != F.col("k_b"))
-        .select(F.least("k_a", "k_b").alias("sk_a"), F.greatest("k_a", "k_b").alias("sk_b"))
+        cold.unionByName(warm)
+        .where(F.col("x") != F.col("y"))
+        .select(*block, F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
     )
-    a = norm.select(F.col("k").alias("sk_a"), F.col("fn").alias("fn_a"), F.col("ln").alias("ln_a"))
-    b = norm.select(F.col("k").alias("sk_b"), F.col("fn").alias("fn_b"), F.col("ln").alias("ln_b"))
-    scored = cand.join(a, "sk_a").join(b, "sk_b").select(
-        "sk_a", "sk_b",
-        similarity_score(F.col("fn_a"), F.col("fn_b"), empty_pair=100).alias("first_score"),
-        similarity_score(F.col("ln_a"), F.col("ln_b"), empty_pair=100).alias("last_score"),
+    scored = cand.select(
+        *block, "a", "b",
+        similarity_score(F.col("a.fn"), F.col("b.fn"), empty_pair=100).alias("first_score"),
+        similarity_score(F.col("a.ln"), F.col("b.ln"), empty_pair=100).alias("last_score"),
+    ).where((F.col("first_score") >= threshold) & (F.col("last_score") >= threshold))
+    side_a = norm.select(*block, F.struct("fn", "ln").alias("a"), F.col("k").alias("k_a"))
+    side_b = norm.select(*block, F.struct("fn", "ln").alias("b"), F.col("k").alias("k_b"))
+    across = scored.join(side_a, [*block, "a"]).join(side_b, [*block, "b"]).select(
+        F.least("k_a", "k_b").alias("sk_a"), F.greatest("k_a", "k_b").alias("sk_b"), "first_score", "last_score"
+    )
+    same = (
+        norm.select(*block, "fn", "ln", F.col("k").alias("k_a"))
+        .join(norm.select(*block, "fn", "ln", F.col("k").alias("k_b")), [*block, "fn", "ln"])
+        .where(F.col("k_a") < F.col("k_b"))
+        .select(F.col("k_a").alias("sk_a"), F.col("k_b").alias("sk_b"),
+                F.lit(100).alias("first_score"), F.lit(100).alias("last_score"))
     )
-    return scored.where((F.col("first_score") >= threshold) & (F.col("last_score") >= threshold))
+    return across.unionByName(same)
