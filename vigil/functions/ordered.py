@@ -6,6 +6,11 @@ partition is sorted, the previous value is a shift within the partition,
 and the first row of each partition takes the last value of the nearest
 non-empty partition before it.  Those boundary values (one row per
 partition) are the only data that reach the driver.
+
+Rows equal in every order column (a hot timestamp, or many copies of one
+row) would all fall into one range partition, so a row id is the last sort
+key: a large group of ties is split over several partitions like any other
+run of rows.
 """
 
 from __future__ import annotations
@@ -26,15 +31,17 @@ def with_previous(
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_keys = [*[F.col(c).asc_nulls_first() for c in order], F.col("__tie").asc()]
     ranged = (
-        df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
-        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
+        df.withColumn("__tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *sort_keys)
+        .sortWithinPartitions(*sort_keys)
         .withColumn("__pid", F.spark_partition_id())
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     lasts = {
         r["__pid"]: r["last"]
-        for r in ranged.groupBy("__pid").agg(F.max_by(F.col(value), F.struct(*order)).alias("last")).collect()
+        for r in ranged.groupBy("__pid").agg(F.max_by(F.col(value), F.struct(*order, "__tie")).alias("last")).collect()
     }
     carry_in: dict[int, object] = {}
     previous = None
@@ -58,7 +65,7 @@ def with_previous(
             carry = pdf[value].iloc[-1]
             yield pdf.assign(**{out: prev})
 
-    return ranged.mapInPandas(shift, schema).drop("__pid")
+    return ranged.mapInPandas(shift, schema).drop("__pid", "__tie")
 
 
 def millis_between(later: str, earlier: str):
