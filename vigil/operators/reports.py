@@ -109,31 +109,18 @@ def pass_rate_trend(results: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_rows_sorted(df: DataFrame, part: list[str], order: list[str]) -> DataFrame:
-    """Mark exact copies within one window partition, sorted by ``order``.
-
-    Copies sort next to each other when ``order`` covers every non-partition
-    column; the first of a run of equal rows keeps ``__first`` true.  This
-    folds the de-duplication into the window's own shuffle and sort.
-    """
-    w = Window.partitionBy(*part).orderBy(*order)
-    same = F.lit(True)
-    for c in order:
-        same = same & F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
-    first_row = F.lag(F.lit(1)).over(w).isNull()
-    return df.withColumn("__first", first_row | ~same)
-
-
 def run_over_run_regressions(results: DataFrame) -> DataFrame:
     """Valid verdicts immediately followed by an invalid one, per record and check.
 
-    One shuffle by (check, record): copies are dropped while sorted and the
-    previous verdict is a lag over the same window.
+    Copies of a verdict are dropped first by an aggregate that combines
+    map-side, so however many copies one verdict has, each task sends it
+    once; the previous verdict is then a lag per (check, record), whose
+    group holds one row per run.
     """
     key = CHECK_KEY + ["record_id"]
     rows = results.where((F.col("record_id") != ERROR_RECORD_ID) & F.col("is_valid").isNotNull())
     order = ["validation_timestamp", "validation_id", "is_valid", "error_message"]
-    marked = _distinct_rows_sorted(rows, key, order).where("__first")
+    marked = rows.select(*key, *order).dropDuplicates()
     w = Window.partitionBy(*key).orderBy(*order)
     prev = marked.select(
         *key, "validation_id", "validation_timestamp", "is_valid",
