@@ -131,3 +131,17 @@ def test_fuzzy_duplicates_hot_block(spark):
     for hot_pairs in (10_000, 0, 10**9):
         got = {tuple(r) for r in fuzzy_duplicates(df, "k", ["blk"], "fn", "ln", 90, hot_pairs).collect()}
         assert got == want, hot_pairs
+
+
+def test_components_of_long_chain_and_hot_contact(spark):
+    from vigil.operators.entity import connected_components
+
+    # Made-up graph: a chain of 400 nodes linked through shared contacts
+    # (far longer than plain propagation would finish quickly), a contact
+    # shared by 300 other nodes, and isolated nodes.
+    edges = [(i, f"c{i}") for i in range(400)] + [(i, f"c{i + 1}") for i in range(399)]
+    edges += [(1000 + i, "hot") for i in range(300)] + [(2000 + i, f"solo{i}") for i in range(20)]
+    df = spark.createDataFrame(edges, "node long, contact string")
+    got = {r["node"]: r["label"] for r in connected_components(df).collect()}
+    want = {n: 0 for n in range(400)} | {1000 + i: 1000 for i in range(300)} | {2000 + i: 2000 + i for i in range(20)}
+    assert got == want

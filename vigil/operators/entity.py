@@ -32,32 +32,38 @@ def contact_keys(df: DataFrame, key: str, email: str, phone: str, min_phone_digi
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of a bipartite node-contact graph by min-label propagation.
 
     Each round, every contact takes the smallest label of its nodes and every
     node the smallest label of its contacts; both steps are aggregates with
     map-side combining, so a contact shared by a huge number of nodes costs
-    one partial minimum per task.  Labels are checkpointed each round (in the
-    cluster's checkpoint folder) to keep the lineage short; rounds stop when
-    no label changes.  Returns (node, label) with label = smallest node of
-    the component.
+    one partial minimum per task.  Then every node also takes its label's
+    own label (pointer jumping), which shortens long chains far faster than
+    propagation alone.  Labels only decrease and stay inside the component,
+    so the rounds end, with every node labelled by the smallest node of its
+    component, when no label changes.  Each round's labels are checkpointed
+    in the cluster's checkpoint folder to keep the lineage short.
+    Returns (node, label).
     """
     edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
     labels = edges.groupBy("node").agg(F.min("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         per_contact = edges.join(labels, "node").groupBy("contact").agg(F.min("label").alias("clabel"))
         proposed = edges.join(per_contact, "contact").groupBy("node").agg(F.min("clabel").alias("new"))
+        step = labels.join(proposed, "node", "left").select(
+            "node", "label", F.least("label", F.coalesce("new", "label")).alias("new")
+        )
+        hop = step.select(F.col("node").alias("via"), F.col("new").alias("via_label"))
         updated = (
-            labels.join(proposed, "node", "left")
-            .select("node", "label", F.least("label", F.coalesce("new", "label")).alias("new"))
+            step.join(hop, step["new"] == hop["via"], "left")
+            .select("node", "label", F.least("new", F.coalesce("via_label", "new")).alias("new"))
             .checkpoint()
         )
         changed = updated.where(F.col("new") < F.col("label")).count()
         labels = updated.select("node", F.col("new").alias("label"))
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def contact_clusters(df: DataFrame, key: str, email: str, phone: str) -> DataFrame:
