@@ -268,19 +268,26 @@ def dedup_stage(table_name: str, key: list[str], order_by: str) -> Stage:
     return run
 
 
-def run_stages(df: DataFrame, stages: list[Stage], materialize: Callable[[DataFrame], DataFrame] | None = None) -> StageResult:
+def run_stages(
+    df: DataFrame, stages: list[Stage], materialize: Callable[[DataFrame, bool], DataFrame] | None = None
+) -> StageResult:
     """Run stages in order, each on the previous stage's output.
 
-    ``materialize`` (for example a write and read back, or ``checkpoint``)
-    cuts the lineage between stages so each report is computed from a stored
-    table rather than by re-running earlier stages.
+    ``materialize(frame, is_last)`` (for example a write and read back)
+    cuts the lineage after each stage that changed the frame, so each report
+    is computed from a stored table rather than by re-running earlier
+    stages.  A stage that returns its input unchanged (a check-only stage)
+    is not stored again.
     """
     reports = []
     current = df
-    for stage in stages:
+    for pos, stage in enumerate(stages):
         res = stage(current)
         reports.append(res.report.select(*[f.name for f in STAGE_REPORT_SCHEMA.fields]))
-        current = materialize(res.df) if materialize else res.df
+        if materialize is not None and res.df is not current:
+            current = materialize(res.df, pos == len(stages) - 1)
+        else:
+            current = res.df
     report = reports[0]
     for r in reports[1:]:
         report = report.unionByName(r)

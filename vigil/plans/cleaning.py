@@ -367,9 +367,10 @@ def dedup_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
 def master_clean_table_run_job(spark: SparkSession, folder: str) -> DataFrame:
     """Full cleaning of CRM_CUSTOMER: LOV, TRANSFORM, PATTERN, DEDUP, one report.
 
-    Each stage's output is written as a snapshot before the next stage
-    reads it, so no stage re-runs the ones before it; the LOV stage keeps
-    its per-row change lists in a snapshot of its own.
+    Each stage that changes the table writes a snapshot before the next
+    stage reads it, so no stage re-runs the ones before it; the last
+    stage's snapshot is the cleaned table.  The LOV stage keeps its per-row
+    change lists in a snapshot of its own.
     """
     tables = _tables(spark, folder)
     df = tables("crm_customer")
@@ -385,11 +386,11 @@ def master_clean_table_run_job(spark: SparkSession, folder: str) -> DataFrame:
         pl.pattern_stage(cm.CUSTOMER, pat_checks),
         pl.dedup_stage(cm.CUSTOMER, ["c_customer_sk"], "updated_at"),
     ]
+    # The last stage's output is the cleaned table itself.
     rest = pl.run_stages(
         after_lov.drop("changes"), stages,
-        materialize=lambda d: _snapshot(spark, base, f"stage_{next(counter)}", d),
+        materialize=lambda d, last: _snapshot(spark, base, "crm_customer" if last else f"stage_{next(counter)}", d),
     )
-    _snapshot(spark, base, "crm_customer", rest.df)
     lov_report = lov.report.select(F.lit("LOV").alias("stage"), "*")
     report = lov_report.unionByName(rest.report).persist(StorageLevel.MEMORY_AND_DISK)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
