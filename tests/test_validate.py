@@ -73,3 +73,30 @@ def test_errors_isolated_and_rerun_replaces(spark, tmp_path):
     steps = [r["step_name"] for r in out.log.collect()]
     assert steps[0] == "START" and steps[-1] == "COMPLETE"
     assert steps.count("RULE_ERROR") == 2 and steps.count("RULE_NOT_FOUND") == 1 and steps.count("RULE_COMPLETE") == 5
+
+
+def test_verdict_flips_on_made_up_history(spark):
+    import datetime as dt
+
+    from vigil.operators.reports import newest_runs, verdict_flips
+
+    t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    # Made-up verdict history of two runs.
+    rows = [
+        ("A", "T", "C", "R1", "1", True, None, t1), ("B", "T", "C", "R1", "1", False, None, t2),  # valid -> invalid
+        ("A", "T", "C", "R1", "2", False, None, t1), ("B", "T", "C", "R1", "2", True, None, t2),  # invalid -> valid
+        ("A", "T", "C", "R1", "3", True, None, t1), ("B", "T", "C", "R1", "3", True, None, t2),   # unchanged
+        ("B", "T", "C", "R1", "3", True, None, t2),                                                # a copy
+        ("A", "T", "C", "R1", "4", True, None, t1), ("B", "T", "C", "R1", "4", True, None, t2),
+        ("B", "T", "C", "R1", "4", False, None, t2),                                               # copies disagree
+        ("A", "T", "C", "R1", "5", True, None, t1), ("B", "T", "C", "R1", "5", None, None, t2),   # NULL verdict
+        ("A", "T", "C", "R1", "ERROR", True, None, t1), ("B", "T", "C", "R1", "ERROR", False, "boom", t2),
+        ("B", "T", "C", "R1", "6", False, None, t2),                                               # only in one run
+    ]
+    df = spark.createDataFrame(
+        rows, "validation_id string, table_name string, column_name string, rule_code string, record_id string, "
+        "is_valid boolean, error_message string, validation_timestamp timestamp_ntz",
+    )
+    assert newest_runs(df, 2) == ["A", "B"]
+    got = {(r["record_id"], r["was_valid"], r["now_valid"]) for r in verdict_flips(df, "A", "B").collect()}
+    assert got == {("1", True, False), ("2", False, True), ("4", True, False)}

@@ -133,6 +133,41 @@ def run_over_run_regressions(results: DataFrame) -> DataFrame:
     )
 
 
+def newest_runs(results: DataFrame, n: int = 2) -> list[str]:
+    """Ids of the ``n`` newest runs (by their newest verdict, ties to the
+    greater id), oldest first.  One row per run reaches the driver."""
+    per_run = results.groupBy("validation_id").agg(F.max("validation_timestamp").alias("t"))
+    top = per_run.orderBy(F.desc("t"), F.desc("validation_id")).limit(n).collect()
+    return [r["validation_id"] for r in reversed(top)]
+
+
+def verdict_flips(results: DataFrame, older_run: str, newer_run: str) -> DataFrame:
+    """Records whose verdict on a check differs between two runs.
+
+    A run's verdict on a record is valid when every stored copy of it is
+    valid; NULL verdicts and error rows do not count, and a record must be
+    judged in both runs.  One aggregate per (check, record) gives both runs'
+    verdicts; it combines map-side, so copies never travel more than once
+    per task.  Columns: check, record_id, from_run, to_run, was_valid,
+    now_valid.
+    """
+    run = F.col("validation_id")
+    rows = results.where(
+        run.isin(older_run, newer_run) & (F.col("record_id") != ERROR_RECORD_ID)
+        & F.col("is_valid").isNotNull() & F.col("error_message").isNull()
+    )
+    both = rows.groupBy(*CHECK_KEY, "record_id").agg(
+        F.bool_and(F.when(run == older_run, F.col("is_valid"))).alias("was_valid"),
+        F.bool_and(F.when(run == newer_run, F.col("is_valid"))).alias("now_valid"),
+    )
+    return both.where(
+        F.col("was_valid").isNotNull() & F.col("now_valid").isNotNull() & (F.col("was_valid") != F.col("now_valid"))
+    ).select(
+        *CHECK_KEY, "record_id", F.lit(older_run).alias("from_run"), F.lit(newer_run).alias("to_run"),
+        "was_valid", "now_valid",
+    )
+
+
 def first_failure_per_record(results: DataFrame) -> DataFrame:
     """First and last failure, failure count and failing runs per record and check."""
     key = CHECK_KEY + ["record_id"]

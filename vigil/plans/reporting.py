@@ -117,6 +117,31 @@ def run_over_run_regressions_job(spark: SparkSession, folder: str) -> DataFrame:
     return rep.run_over_run_regressions(_results(spark, folder))
 
 
+VERDICT_FLIPS_SQL = """
+WITH runs AS (SELECT validation_id, max(validation_timestamp) AS t FROM validation_results
+              GROUP BY validation_id ORDER BY t DESC, validation_id DESC LIMIT 2),
+r AS (SELECT validation_id, row_number() OVER (ORDER BY t, validation_id) AS pos, count(*) OVER () AS n FROM runs),
+v AS (SELECT table_name, column_name, rule_code, record_id,
+             bool_and(is_valid) FILTER (WHERE pos = 1) AS was_valid,
+             bool_and(is_valid) FILTER (WHERE pos = 2) AS now_valid
+      FROM validation_results JOIN r USING (validation_id)
+      WHERE n = 2 AND record_id <> 'ERROR' AND is_valid IS NOT NULL AND error_message IS NULL
+      GROUP BY ALL)
+SELECT table_name, column_name, rule_code, record_id,
+       (SELECT validation_id FROM r WHERE pos = 1) AS from_run, (SELECT validation_id FROM r WHERE pos = 2) AS to_run,
+       was_valid, now_valid
+FROM v WHERE was_valid IS NOT NULL AND now_valid IS NOT NULL AND was_valid <> now_valid"""
+
+
+def verdict_flips_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose verdict changed, either way, between the two newest runs."""
+    results = _results(spark, folder)
+    runs = rep.newest_runs(results, 2)
+    if len(runs) < 2:
+        return rep.verdict_flips(results.limit(0), "", "")
+    return rep.verdict_flips(results, runs[0], runs[1])
+
+
 FIRST_FAILURE_PER_RECORD_SQL = """
 SELECT table_name, column_name, rule_code, record_id, min(validation_timestamp) AS first_failed_at,
        max(validation_timestamp) AS last_failed_at, count(*) AS n_failed, count(DISTINCT validation_id) AS n_runs
