@@ -408,17 +408,29 @@ FIXED_POINT_COLUMNS = [
 ]
 
 
-def clean_to_fixed_point_job(spark: SparkSession, folder: str, max_passes: int = 20) -> DataFrame:
+def _fingerprint(df: DataFrame) -> tuple:
+    """An order-independent digest of a table's rows (row count and sums of row hashes)."""
+    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("s"),
+               F.sum(F.hash(*[F.col(c) for c in df.columns]).cast("bigint")).alias("t")).first()
+    return (r["n"], r["s"], r["t"])
+
+
+def clean_to_fixed_point_job(spark: SparkSession, folder: str) -> DataFrame:
     """Repeat transformation and list cleaning until a pass changes nothing.
 
     Every pass is written as a snapshot (cutting the lineage) and its change
-    count decides whether another pass runs.
+    count decides whether another pass runs.  Passes are not capped: a pass
+    that changes values but returns the table to the state of an earlier
+    pass means the rules undo each other, and the job fails rather than
+    return rows that are not stable.
     """
     tables = _tables(spark, folder)
     current = tables("crm_customer")
     checks = _lov_checks(tables, cm.CUSTOMER)
     base = cm.run_folder(spark, "clean_to_fixed_point")
     passes = 0
+    seen: dict[tuple, int] = {}
     while True:
         passes += 1
         transformed, t_report = pl.transform_columns(current, pl.CUSTOMER_TRANSFORMS)
@@ -426,6 +438,12 @@ def clean_to_fixed_point_job(spark: SparkSession, folder: str, max_passes: int =
         t_changed = t_report.agg(F.sum("rows_changed")).first()[0] or 0
         l_changed = res.report.agg(F.sum("nb_rows_changed")).first()[0] or 0
         current = _snapshot(spark, base, f"pass_{passes:03d}", res.cleaned)
-        if (t_changed + l_changed) == 0 or passes >= max_passes:
+        if (t_changed + l_changed) == 0:
             break
+        state = _fingerprint(current)
+        if state in seen:
+            raise RuntimeError(
+                f"cleaning does not converge: pass {passes} returns the table of pass {seen[state]}"
+            )
+        seen[state] = passes
     return current.select(*FIXED_POINT_COLUMNS, F.lit(passes).cast("int").alias("passes"))
