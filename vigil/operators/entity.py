@@ -109,47 +109,48 @@ def max_indel(la: int, threshold: int) -> int:
     return best
 
 
-def _map_lit(d: dict[int, int]) -> Column:
-    return F.create_map(*[x for k, v in sorted(d.items()) for x in (F.lit(k), F.lit(v))])
-
-
-def _segment_keys(name: Column, length: Column, tau: Column) -> Column:
-    """Array of (la, i, segment) for the index side."""
-    parts = tau + 1
-    return F.transform(
-        F.sequence(F.lit(0), tau),
-        lambda i: F.struct(
-            length.alias("la"), i.alias("i"),
-            F.substring(name, F.floor(i * length / parts).cast("int") + 1,
-                        (F.floor((i + 1) * length / parts) - F.floor(i * length / parts)).cast("int")).alias("seg"),
-        ),
-    )
-
+def _table(values: list[int]) -> Column:
+    """A per-length table as an array literal; entry n is at index n + 1."""
+    return F.array(*[F.lit(v) for v in values])
 
-def _probe_keys(name: Column, lb: Column, lo_map: Column, hi_map: Column, tau_map: Column) -> Column:
-    """Array of (la, i, substring) for the probe side: every feasible partner
-    length, every segment, every shift within the bound."""
-    lo = F.element_at(lo_map, lb)
-    hi = F.element_at(hi_map, lb)
 
-    def per_length(la: Column) -> Column:
-        tau = F.element_at(tau_map, la)
-        parts = tau + 1
+def _segments(df: DataFrame, name: str, length: str, tau: Column, out: tuple[str, str, str]) -> DataFrame:
+    """``df`` with one row per segment of ``name``: (length, segment number, text).
 
-        def per_segment(i: Column) -> Column:
-            start = F.floor(i * la / parts).cast("int")
-            seg_len = (F.floor((i + 1) * la / parts) - F.floor(i * la / parts)).cast("int")
-            shifts = F.filter(
-                F.sequence(-tau, tau), lambda d: ((start + d) >= 0) & ((start + d + seg_len) <= lb)
-            )
-            return F.transform(
-                shifts,
-                lambda d: F.struct(la.alias("la"), i.alias("i"), F.substring(name, start + d + 1, seg_len).alias("seg")),
-            )
+    A name of length n is cut into tau(n) + 1 near-equal segments.  Plain
+    ``explode`` over a ``sequence`` and arithmetic keep this in generated code.
+    """
+    n = F.col(length)
+    t = F.element_at(tau, n + 1)
+    i = F.col("__i")
+    start = F.floor(i * n / (t + 1)).cast("int")
+    end = F.floor((i + 1) * n / (t + 1)).cast("int")
+    return df.withColumn("__i", F.explode(F.sequence(F.lit(0), t))).select(
+        *df.columns, n.alias(out[0]), i.alias(out[1]), F.substring(F.col(name), start + 1, end - start).alias(out[2])
+    )
 
-        return F.flatten(F.transform(F.sequence(F.lit(0), tau), per_segment))
 
-    return F.flatten(F.transform(F.sequence(lo, hi), per_length))
+def _probes(
+    df: DataFrame, name: str, length: str, tau: Column, lo: Column, hi: Column, out: tuple[str, str, str]
+) -> DataFrame:
+    """``df`` with one row per substring of ``name`` that a segment of a
+    partner could equal: every feasible partner length, every segment of
+    that length's cut, every shift within the partner's bound."""
+    lb = F.col(length)
+    la = F.col("__la")
+    t = F.element_at(tau, la + 1)
+    i, d = F.col("__i"), F.col("__d")
+    start = F.floor(i * la / (t + 1)).cast("int")
+    seg_len = (F.floor((i + 1) * la / (t + 1)) - F.floor(i * la / (t + 1))).cast("int")
+    shifted = (
+        df.withColumn("__la", F.explode(F.sequence(F.element_at(lo, lb + 1), F.element_at(hi, lb + 1))))
+        .withColumn("__i", F.explode(F.sequence(F.lit(0), t)))
+        .withColumn("__d", F.explode(F.sequence(-t, t)))
+        .where((start + d >= 0) & (start + d + seg_len <= lb))
+    )
+    return shifted.select(
+        *df.columns, la.alias(out[0]), i.alias(out[1]), F.substring(F.col(name), start + d + 1, seg_len).alias(out[2])
+    )
 
 
 #: A (block, first-name key) group whose index rows times probe rows exceed
@@ -185,23 +186,19 @@ def fuzzy_duplicates(
     names = norm.select(*block, "fn", "ln").distinct().select(
         *block, F.struct("fn", "ln").alias("t"), "fn", "ln",
         F.length("fn").alias("flen"), F.length("ln").alias("llen"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     max_len = names.agg(F.greatest(F.max("flen"), F.max("llen"))).first()[0] or 0
-    # Per-length bounds for every name length present, as literal maps.
-    tau = {n: max_indel(n, threshold) for n in range(max_len + 1)}
-    lo = {n: min(_partner_lengths(n, threshold), default=n) for n in range(max_len + 1)}
-    hi = {n: min(max(_partner_lengths(n, threshold), default=n), max_len) for n in range(max_len + 1)}
-    tau_map, lo_map, hi_map = _map_lit(tau), _map_lit(lo), _map_lit(hi)
-
-    def segments(name: str, length: str) -> Column:
-        return _segment_keys(F.col(name), F.col(length), F.element_at(tau_map, F.col(length)))
-
-    def probes(name: str, length: str) -> Column:
-        return _probe_keys(F.col(name), F.col(length), lo_map, hi_map, tau_map)
+    # Per-length bounds for every name length present, as array literals.
+    lengths = range(max_len + 1)
+    tau = _table([max_indel(n, threshold) for n in lengths])
+    lo = _table([min(_partner_lengths(n, threshold), default=n) for n in lengths])
+    hi = _table([min(max(_partner_lengths(n, threshold), default=n), max_len) for n in lengths])
 
     fkey = [*block, "la", "i", "seg"]
-    index = names.select(*block, F.col("t").alias("x"), "ln", "llen", F.inline(segments("fn", "flen")))
-    probe = names.select(*block, F.col("t").alias("y"), "ln", "llen", F.inline(probes("fn", "flen")))
+    index = _segments(names.select(*block, F.col("t").alias("x"), "fn", "flen", "ln", "llen"), "fn", "flen", tau,
+                      ("la", "i", "seg")).drop("fn", "flen").persist(StorageLevel.MEMORY_AND_DISK)
+    probe = _probes(names.select(*block, F.col("t").alias("y"), "fn", "flen", "ln", "llen"), "fn", "flen", tau, lo, hi,
+                    ("la", "i", "seg")).drop("fn", "flen").persist(StorageLevel.MEMORY_AND_DISK)
     n_index = index.groupBy(*fkey).agg(F.count(F.lit(1)).alias("n_i"))
     n_probe = probe.groupBy(*fkey).agg(F.count(F.lit(1)).alias("n_p"))
     hot = (
@@ -209,22 +206,16 @@ def fuzzy_duplicates(
         .where(F.col("n_i") * F.col("n_p") > hot_pairs)
         .select(*fkey, F.lit(True).alias("hot"))
     )
-    index = index.join(hot, fkey, "left").persist(StorageLevel.MEMORY_AND_DISK)
-    probe = probe.join(hot, fkey, "left").persist(StorageLevel.MEMORY_AND_DISK)
+    index = index.join(hot, fkey, "left")
+    probe = probe.join(hot, fkey, "left")
     cold = (
         index.where(F.col("hot").isNull()).select(*fkey, "x")
         .join(probe.where(F.col("hot").isNull()).select(*fkey, "y"), fkey)
         .select(*block, "x", "y")
     )
     lkey = ["la_l", "i_l", "seg_l"]
-
-    def last_keys(keys: Column) -> Column:
-        return F.transform(keys, lambda s: F.struct(s["la"].alias("la_l"), s["i"].alias("i_l"), s["seg"].alias("seg_l")))
-
-    hot_x = index.where(F.col("hot")).select(*fkey, "x", F.inline(last_keys(segments("ln", "llen"))))
-    hot_y = probe.where(F.col("hot")).select(
-        *fkey, "y", F.inline(last_keys(_probe_keys(F.col("ln"), F.col("llen"), lo_map, hi_map, tau_map)))
-    )
+    hot_x = _segments(index.where(F.col("hot")).select(*fkey, "x", "ln", "llen"), "ln", "llen", tau, tuple(lkey))
+    hot_y = _probes(probe.where(F.col("hot")).select(*fkey, "y", "ln", "llen"), "ln", "llen", tau, lo, hi, tuple(lkey))
     warm = hot_x.join(hot_y, [*fkey, *lkey]).select(*block, "x", "y")
     cand = (
         cold.unionByName(warm)
