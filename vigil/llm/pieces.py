@@ -27,7 +27,14 @@ SPACE = "▁"
 NEVER = 1 << 40
 
 #: Words whose ids a worker remembers; when as many new ones have come, those not met meanwhile are forgotten.
-REMEMBERED = 250_000
+REMEMBERED = 200_000
+
+
+#: Pairs of tokens whose agreement a worker remembers.
+PAIRS = 400_000
+
+#: Texts encoded before their ids are packed.
+TEXTS = 200
 
 
 class _Agreement(dict):
@@ -46,7 +53,7 @@ class _Agreement(dict):
             (r := rank.get(a + b, NEVER)) < until_a and r <= until_b and r < NEVER
             for a, until_a in self.right[pair >> 20] for b, until_b in self.left[pair & 0xFFFFF]
         )
-        if len(self) >= 4 * REMEMBERED:
+        if len(self) >= PAIRS:
             self.clear()
         self[pair] = stays
         return stays
@@ -148,8 +155,10 @@ def encode(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def apply(texts: pa.Array) -> pa.Array:
-        own = encoder(model)
-        return pa.array([own.encode(t.as_py() or "")[0] for t in texts], pa.list_(pa.int32()))
+        own, kind = encoder(model), pa.list_(pa.int32())
+        parts = [texts.slice(a, TEXTS) for a in range(0, len(texts), TEXTS)]
+        packed = [pa.array([own.encode(t.as_py() or "")[0] for t in part], kind) for part in parts]
+        return pa.concat_arrays(packed) if packed else pa.array([], kind)
 
     return apply(text)
 
@@ -172,13 +181,13 @@ def round_trip(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("n_tokens bigint, ids string, decoded string")
     def apply(texts: pa.Array) -> pa.Array:
-        own, out = encoder(model), []
-        for t in texts:
-            ids, digits = own.encode(t.as_py() or "")
-            out.append((len(ids), digits, own.library.decode(ids)))
-        counts, digits, decoded = zip(*out) if out else ((), (), ())
-        return pa.StructArray.from_arrays(
-            [pa.array(counts, pa.int64()), pa.array(digits, pa.string()), pa.array(decoded, pa.string())], fields=list(kind)
-        )
+        own, packed = encoder(model), []
+        for a in range(0, len(texts), TEXTS):
+            rows = []
+            for t in texts.slice(a, TEXTS):
+                ids, digits = own.encode(t.as_py() or "")
+                rows.append({"n_tokens": len(ids), "ids": digits, "decoded": own.library.decode(ids)})
+            packed.append(pa.array(rows, kind))
+        return pa.concat_arrays(packed) if packed else pa.array([], kind)
 
     return apply(text)
