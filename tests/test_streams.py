@@ -30,3 +30,17 @@ def test_stream_alerts_equal_batch(spark, sf):
 
 def test_stream_patches_equal_batch_merge(spark, sf):
     assert_same(streams.stream_apply_patches_job(spark, sf), duck(sf), profiling.APPLY_CUSTOMER_PATCHES_SQL)
+
+
+def test_stream_reads_folder_and_resumes(spark, sf, tmp_path):
+    """A table kept as a folder of part files is read whole; a second start adds only new files."""
+    for name in ("check_rules", "lov_rules", "column_tags"):
+        spark.read.parquet(f"{sf}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    customers = spark.read.parquet(f"{sf}/crm_customer.parquet").limit(90)
+    customers.repartition(3).write.parquet(f"{tmp_path}/crm_customer.parquet")
+    state = f"{tmp_path}/state"
+    first = streams.stream_validate_customers_job(spark, str(tmp_path), state)
+    checks = first.select("column_name", "rule_code").distinct().count()
+    assert checks and first.count() == 90 * checks
+    customers.limit(7).write.mode("append").parquet(f"{tmp_path}/crm_customer.parquet")
+    assert streams.stream_validate_customers_job(spark, str(tmp_path), state).count() == 97 * checks

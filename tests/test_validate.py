@@ -15,12 +15,13 @@ AS_OF = dt.datetime(2025, 3, 1)
 
 
 def customers(spark):
+    # Made up for the test: every check fails on one or two of them.
     rows = [
-        (1, "jan@example.com", "0612345678", dt.date(2024, 6, 15), "Jan Jansen", "active"),
-        (2, "invalid-email", "06-123-456", dt.date(2020, 1, 1), "Piet Peters", "active"),
-        (3, "marie@test.nl", "", dt.date(2024, 12, 1), "", "inactive"),
-        (4, "", "0687654321", dt.date(2025, 1, 1), "Lisa de Vries", "pending"),
-        (5, "admin@company.com", "0698765432", dt.date(2024, 8, 20), "Admin User", "active"),
+        (1, "t.bakker@mail.test", "0611223344", dt.date(2024, 5, 2), "Tess Bakker", "active"),
+        (2, "no at sign", "+31611223344", dt.date(2019, 11, 30), "Omar Vos", "blocked"),
+        (3, "omar@vos.test", "0610", dt.date(2024, 10, 8), "  ", "active"),
+        (4, " ", "0699887766", dt.date(2025, 2, 11), "Noor de Wit", "active"),
+        (5, "noor+news@wit.test", "0655443322", dt.date(2024, 4, 19), "Front Desk", "pending"),
     ]
     return spark.createDataFrame(rows, "id bigint, email string, phone string, registration_date date, name string, status string")
 

@@ -15,11 +15,12 @@ run of rows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.session import stored
+
 
 def with_previous(
     df: DataFrame, order: list[str], value: str, out: str = "previous", num_partitions: int | None = None
@@ -32,12 +33,11 @@ def with_previous(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [*[F.col(c).asc_nulls_first() for c in order], F.col("__tie").asc()]
-    ranged = (
+    ranged = stored(
         df.withColumn("__tie", F.monotonically_increasing_id())
         .repartitionByRange(n, *sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn("__pid", F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     lasts = {
         r["__pid"]: r["last"]

@@ -174,7 +174,7 @@ def resolve_bindings(bindings: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     rules = catalog.select(
         "rule_set", "rule_code", "kind", "function_name", "value_type", "allowed_values",
-        "expression", "threshold", "active", "description",
+        "expression", "threshold", "active", "description", "operator",
     )
     joined = bindings.join(broadcast_within(rules), ["rule_set", "rule_code"], "left")
     status = (
@@ -223,6 +223,7 @@ class Check:
     threshold: int | None = None
     object_database: str | None = None
     object_schema: str | None = None
+    operator: str | None = None
 
 
 @dataclass(frozen=True)
@@ -268,6 +269,7 @@ def collect_checks(
                 allowed_values=tuple(r["allowed_values"]) if r["allowed_values"] is not None else None,
                 expression=r["expression"], threshold=r["threshold"],
                 object_database=r["object_database"], object_schema=r["object_schema"],
+                operator=r["operator"],
             )
         )
     return checks, skipped

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.similarity import similarity_score
+from vigil.session import stored
 
 PLACEHOLDER_EMAILS = ["noreply@example.com"]
 
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in the cluster's checkpoint folder to keep the lineage short.
     Returns (node, label).
     """
-    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    edges = stored(edges)
     labels = edges.groupBy("node").agg(F.min("node").alias("label")).checkpoint()
     while True:
         per_contact = edges.join(labels, "node").groupBy("contact").agg(F.min("label").alias("clabel"))
@@ -179,14 +179,14 @@ def fuzzy_duplicates(
     rows = people.where(F.col(first).isNotNull() & F.col(last).isNotNull())
     for b in block:
         rows = rows.where(F.col(b).isNotNull())
-    norm = rows.select(
+    norm = stored(rows.select(
         F.col(key).alias("k"), *[F.col(b) for b in block],
         F.lower(F.trim(F.col(first))).alias("fn"), F.lower(F.trim(F.col(last))).alias("ln"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    names = norm.select(*block, "fn", "ln").distinct().select(
+    ))
+    names = stored(norm.select(*block, "fn", "ln").distinct().select(
         *block, F.struct("fn", "ln").alias("t"), "fn", "ln",
         F.length("fn").alias("flen"), F.length("ln").alias("llen"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ))
     max_len = names.agg(F.greatest(F.max("flen"), F.max("llen"))).first()[0] or 0
     # Per-length bounds for every name length present, as array literals.
     lengths = range(max_len + 1)
@@ -196,9 +196,9 @@ def fuzzy_duplicates(
 
     fkey = [*block, "la", "i", "seg"]
     index = _segments(names.select(*block, F.col("t").alias("x"), "fn", "flen", "ln", "llen"), "fn", "flen", tau,
-                      ("la", "i", "seg")).drop("fn", "flen").persist(StorageLevel.MEMORY_AND_DISK)
+                      ("la", "i", "seg")).drop("fn", "flen")
     probe = _probes(names.select(*block, F.col("t").alias("y"), "fn", "flen", "ln", "llen"), "fn", "flen", tau, lo, hi,
-                    ("la", "i", "seg")).drop("fn", "flen").persist(StorageLevel.MEMORY_AND_DISK)
+                    ("la", "i", "seg")).drop("fn", "flen")
     n_index = index.groupBy(*fkey).agg(F.count(F.lit(1)).alias("n_i"))
     n_probe = probe.groupBy(*fkey).agg(F.count(F.lit(1)).alias("n_p"))
     hot = (

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.session import stored
+
 
 @dataclass
 class NaiveBayesModel:
@@ -32,13 +33,13 @@ def train(df: DataFrame, label: str, features: list[str], labels: list[str]) ->
     Feature values are used as given (NULL is a value of its own).
     """
     rows = df.where(F.col(label).isin(labels))
-    classes = rows.groupBy(F.col(label).alias("cls")).agg(F.count(F.lit(1)).alias("n_cls")).persist(StorageLevel.MEMORY_AND_DISK)
+    classes = stored(rows.groupBy(F.col(label).alias("cls")).agg(F.count(F.lit(1)).alias("n_cls")))
     feats = {}
     vocab = {}
     for f in features:
         value = F.coalesce(F.col(f).cast("string"), F.lit("\u0000null"))
         counts = rows.groupBy(F.col(label).alias("cls"), value.alias("val")).agg(F.count(F.lit(1)).alias("n"))
-        feats[f] = counts.persist(StorageLevel.MEMORY_AND_DISK)
+        feats[f] = stored(counts)
         vocab[f] = counts.select("val").distinct().count()
     total = classes.agg(F.sum("n_cls")).first()[0] or 0
     present = [r["cls"] for r in classes.collect()]

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from vigil.sources.store import SnapshotTable
 
 
+#: NULLs and microseconds count in a row's content.
+JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def snapshot_table(df: DataFrame, target: SnapshotTable, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new snapshot of ``target`` and return the stored rows.
 
@@ -34,7 +42,7 @@ def content_row_id(df: DataFrame, columns: list[str] | None = None) -> Column:
     get different ids; 64 hexadecimal characters, never NULL.
     """
     cols = columns or df.columns
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), JSON_OPTIONS), 256)
 
 
 def derive_mapped_column(df: DataFrame, src: str, dst: str, mapping: dict[str, str]) -> DataFrame:

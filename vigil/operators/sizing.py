@@ -11,21 +11,31 @@ into a broadcast at run time from the measured size of the shuffled side.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Control tables up to this many rows are broadcast.
+from vigil.session import stored
+
+#: Control tables up to this many rows, and this many bytes as text, are broadcast.
 CONTROL_TABLE_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def sized(df: DataFrame, limit: int) -> tuple[DataFrame, bool]:
-    """Persist a small side, count it, and mark it for broadcast if within ``limit``."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.count()
-    return (F.broadcast(df), True) if n <= limit else (df, False)
+    """Store a side that is costly to compute, measure it, and mark it for broadcast
+    if it has at most ``limit`` rows and ``BROADCAST_BYTES`` bytes."""
+    df = stored(df)
+    small = _fits(df, limit)
+    return (F.broadcast(df) if small else df), small
+
+
+def _fits(df: DataFrame, limit: int) -> bool:
+    width = F.length(F.to_json(F.struct("*")))
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return rows <= limit and size <= BROADCAST_BYTES
 
 
 def broadcast_within(df: DataFrame, limit: int = CONTROL_TABLE_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``limit`` rows, else as is."""
-    return sized(df, limit)[0]
+    """``df`` marked for broadcast when it is small enough, else as is.  Control tables
+    are read anew each time, so a changed rule counts from the next job on."""
+    return F.broadcast(df) if _fits(df, limit) else df

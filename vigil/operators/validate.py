@@ -325,7 +325,7 @@ def _runtime_isolated(
             verdicts.write.format("noop").mode("overwrite").save()
             good_parts.append(verdicts)
         except Exception as exc:
-            errors.append(CheckError(check, f"check {check.function_name} failed while running: {str(exc).splitlines()[0][:500]}"))
+            errors.append(CheckError(check, f"check {check.function_name} failed while running: {str(exc).splitlines()[0]}"))
     out = error_rows(spark, errors, ctx)
     for p in good_parts:
         out = out.unionByName(p)

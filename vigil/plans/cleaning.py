@@ -5,8 +5,8 @@ stage pipeline, on CRM_CUSTOMER and CRM_ADDRESS."""
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +24,7 @@ from vigil.plans.validation import (
     CUSTOMER_COLUMNS,
     _value_case,
 )
+from vigil.session import stored
 from vigil.sources.store import AppendLog, SnapshotTable
 from vigil.sources.tables import TableFolder
 
@@ -297,7 +298,7 @@ def _clean_table(spark: SparkSession, folder: str, job: str, with_changes: bool
     res = rp.clean_lov(df, cm.CUSTOMER, "c_customer_sk", checks, with_changes=with_changes)
     base = cm.run_folder(spark, job)
     stored = _snapshot(spark, base, "crm_customer", res.cleaned)
-    report = res.report.orderBy("column_name", "rule_code").persist(StorageLevel.MEMORY_AND_DISK)
+    report = stored(res.report.orderBy("column_name", "rule_code"))
     log = cleaning_log_rows(spark, report.collect(), res.checks, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     AppendLog(spark, f"{base}/process_logging", PROCESS_LOG_SCHEMA).append(log)
     return stored, report, log, base
@@ -330,14 +331,16 @@ def clean_schema_lov_run_job(spark: SparkSession, folder: str) -> DataFrame:
     checks = _lov_checks(tables)
     base = cm.run_folder(spark, "clean_schema_lov_run")
     reports = []
+    next_id = 1
     for name in [cm.CUSTOMER, cm.ADDRESS]:
         mine = [c for c in checks if c.object_name == name]
         res = rp.clean_lov(tables(name), name, TABLE_KEY_COLUMN[name], mine)
         _snapshot(spark, base, name.lower(), res.cleaned)
-        rep = res.report.persist(StorageLevel.MEMORY_AND_DISK)
-        AppendLog(spark, f"{base}/process_logging", PROCESS_LOG_SCHEMA).append(
-            cleaning_log_rows(spark, rep.collect(), res.checks, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        )
+        rep = stored(res.report)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        log = cleaning_log_rows(spark, rep.collect(), res.checks, now, first_id=next_id)
+        next_id += log.count()
+        AppendLog(spark, f"{base}/process_logging", PROCESS_LOG_SCHEMA).append(log)
         reports.append(rep)
     return reports[0].unionByName(reports[1])
 
@@ -350,8 +353,12 @@ FROM crm_customer"""
 
 
 def transform_columns_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Ordered text normalisation of customer names, status and e-mail."""
-    out, _ = pl.transform_columns(_tables(spark, folder)("crm_customer"), pl.CUSTOMER_TRANSFORMS)
+    """Ordered text normalisation of customer names, status and e-mail.
+
+    The number of rows changed per column goes to a report table of the run.
+    """
+    out, report = pl.transform_columns(_tables(spark, folder)("crm_customer"), pl.CUSTOMER_TRANSFORMS)
+    _snapshot(spark, cm.run_folder(spark, "transform_columns"), "report", report)
     return out.select("c_customer_sk", "updated_at", "c_first_name", "c_last_name", "status", "c_email_address")
 
 
@@ -380,7 +387,7 @@ def master_clean_table_run_job(spark: SparkSession, folder: str) -> DataFrame:
     lov = rp.clean_lov(df, cm.CUSTOMER, "c_customer_sk", lov_checks, with_changes=True)
     after_lov = _snapshot(spark, base, "after_lov", lov.cleaned)
     _snapshot(spark, base, "clean_metrics", after_lov.where(F.size("changes") > 0).select("c_customer_sk", "updated_at", "changes"))
-    counter = iter(range(1, 100))
+    counter = itertools.count(1)
     stages = [
         pl.transform_stage(cm.CUSTOMER, pl.CUSTOMER_TRANSFORMS),
         pl.pattern_stage(cm.CUSTOMER, pat_checks),
@@ -392,7 +399,7 @@ def master_clean_table_run_job(spark: SparkSession, folder: str) -> DataFrame:
         materialize=lambda d, last: _snapshot(spark, base, "crm_customer" if last else f"stage_{next(counter)}", d),
     )
     lov_report = lov.report.select(F.lit("LOV").alias("stage"), "*")
-    report = lov_report.unionByName(rest.report).persist(StorageLevel.MEMORY_AND_DISK)
+    report = stored(lov_report.unionByName(rest.report))
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stage_log = [
         (i + 1, "master_clean_table", f"stage {r['stage']}", f"{r['column_name']}:{r['rule_code']}={r['nb_rows_changed']}", now + dt.timedelta(microseconds=i))

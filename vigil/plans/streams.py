@@ -2,8 +2,9 @@
 
 Each job starts a Structured Streaming query with an ``availableNow``
 trigger (process everything present, then stop), waits for it, and returns
-the final state of its sink.  Progress lives in a checkpoint under the
-job's run folder, so a restarted query neither loses nor repeats input.
+the final state of its sink.  Progress and sink live under ``state``: a job
+started again with the same folder goes on where it stopped and neither loses
+nor repeats input.  Without it each call starts anew in a folder of its own.
 """
 
 from __future__ import annotations
@@ -19,34 +20,32 @@ from vigil.streaming.patch_stream import patch_stream
 from vigil.streaming.summary_stream import summarise_stream
 from vigil.streaming.validate_stream import validate_stream
 
-STREAM_TIMEOUT_S = 3600
 
-
-def stream_validate_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+def stream_validate_customers_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Validate crm_customer as an append stream; return the verdicts written."""
     tables = TableFolder(spark, folder)
     checks, _ = cm.validator_checks(tables, object_name=cm.CUSTOMER)
-    base = cm.run_folder(spark, "stream_validate_customers")
+    base = state or cm.run_folder(spark, "stream_validate_customers")
     store = VerdictStore(spark, f"{base}/verdict_store")
     query = validate_stream(
         tables.stream("crm_customer", max_files_per_trigger=1), cm.CUSTOMER, cm.TABLE_KEYS[cm.CUSTOMER],
         checks, cm.registry(spark), cm.AS_OF, store, f"{base}/checkpoint",
     )
-    query.awaitTermination(STREAM_TIMEOUT_S)
+    query.awaitTermination()
     return store.read()
 
 
-def stream_validation_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+def stream_validation_summary_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Running per-run summary of validation_results read as a stream."""
     tables = TableFolder(spark, folder)
-    base = cm.run_folder(spark, "stream_validation_summary")
+    base = state or cm.run_folder(spark, "stream_validation_summary")
     target = SnapshotTable(spark, f"{base}/summary")
     query = summarise_stream(tables.stream("validation_results"), target, f"{base}/checkpoint")
-    query.awaitTermination(STREAM_TIMEOUT_S)
+    query.awaitTermination()
     return target.read()
 
 
-def stream_log_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
+def stream_log_alerts_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Hourly windows per procedure with warnings or errors, from the debug log stream.
 
     Closed windows come from the stream's append sink; windows still inside
@@ -54,10 +53,10 @@ def stream_log_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     from the tail of the log.
     """
     tables = TableFolder(spark, folder)
-    base = cm.run_folder(spark, "stream_log_alerts")
+    base = state or cm.run_folder(spark, "stream_log_alerts")
     sink = f"{base}/alerts"
     query = alert_stream(tables.stream("debug_log"), sink, f"{base}/checkpoint")
-    query.awaitTermination(STREAM_TIMEOUT_S)
+    query.awaitTermination()
     mark = watermark_of(query)
     tail = open_windows(tables("debug_log"), mark)
     if not path_exists(spark, sink) or not path_exists(spark, f"{sink}/_spark_metadata"):
@@ -66,10 +65,10 @@ def stream_log_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     return closed.unionByName(tail)
 
 
-def stream_apply_patches_job(spark: SparkSession, folder: str) -> DataFrame:
+def stream_apply_patches_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Merge customer_patches, read as a stream, into the newest customer rows."""
     tables = TableFolder(spark, folder)
-    base = cm.run_folder(spark, "stream_apply_patches")
+    base = state or cm.run_folder(spark, "stream_apply_patches")
     customers = cm.newest_versions(tables("crm_customer"))
     stored = SnapshotTable(spark, f"{base}/base")
     stored.write(customers)
@@ -77,7 +76,7 @@ def stream_apply_patches_job(spark: SparkSession, folder: str) -> DataFrame:
         tables.stream("customer_patches"), stored.read(customers.schema), "c_customer_sk", PATCHABLE_COLUMNS,
         base, f"{base}/checkpoint",
     )
-    query.awaitTermination(STREAM_TIMEOUT_S)
+    query.awaitTermination()
     return SnapshotTable(spark, f"{base}/target").read()
 
 

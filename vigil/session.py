@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every vigil job relies on: UTC wall-clock time, adaptive query
 #: execution (runtime broadcast decisions, partition coalescing, skew splits)
@@ -46,6 +46,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept in the shared folder for the rest of the job.
+
+    Unlike a cached frame it survives lost executors and is never taken for a
+    later read of the same files, which may have changed by then.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/vigil/{job}/{uuid.uuid4().hex}"

@@ -38,6 +38,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty when it is missing)."""
     fs, jpath = _fs(spark, path)
@@ -97,7 +102,8 @@ class VerdictStore:
         )
 
     def append(self, verdicts: DataFrame) -> None:
-        verdicts.select(*VERDICT_COLUMNS).write.mode("append").partitionBy("validation_id").parquet(self.path)
+        rows = verdicts.select(*VERDICT_COLUMNS).hint("rebalance", "validation_id")
+        rows.write.mode("append").partitionBy("validation_id").parquet(self.path)
 
     def run_ids(self) -> list[str]:
         prefix = "validation_id="
@@ -146,6 +152,9 @@ class SnapshotTable:
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
         versions = self._committed()
         target = f"{self.path}/{self.PREFIX}{(versions[-1] + 1 if versions else 1):06d}"
+        if partition_by:
+            # One file a partition unless it outgrows the target size, not one a task.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigil.sources.store import is_folder
+
 
 class TableFolder:
     """A folder of Parquet tables, one ``<name>.parquet`` per table.
@@ -26,13 +28,11 @@ class TableFolder:
         return self.read(name)
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The table read as an append stream of the files in the folder."""
-        schema = self.read(name).schema
-        reader = (
-            self.spark.readStream.format("parquet")
-            .schema(schema)
-            .option("pathGlobFilter", f"{name.lower()}.parquet")
-        )
+        """The table read as an append stream of its files, be it one file or a folder of them."""
+        reader = self.spark.readStream.format("parquet").schema(self.read(name).schema)
+        whole = is_folder(self.spark, self.path(name))
+        if not whole:
+            reader = reader.option("pathGlobFilter", f"{name.lower()}.parquet")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.load(self.root)
+        return reader.load(self.path(name) if whole else self.root)
