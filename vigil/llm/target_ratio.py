@@ -103,7 +103,7 @@ def repeated_words(hashes: Column, window: int = WINDOW) -> Column:
     )
     return (
         F.when(F.size(hashes) <= window, 0)
-        .when(F.size(F.array_distinct(windows)) == F.size(windows), 0)
+        .when(F.size(F.array_distinct(windows)) == F.size(hashes) - (window - 1), 0)
         .otherwise(covered)
     )
 
@@ -121,7 +121,7 @@ def quality_rules(
     def without(marks: str) -> Column:
         return F.length(F.translate(content, marks, ""))
 
-    full_lines = F.filter(F.split(content, "\n"), lambda line: F.translate(line, SPACES, "") != "")
+    full_lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = documents.withColumn("__words", word_hashes(F.col(text))).withColumns({
         "n_words": F.size("__words").cast("bigint"),
         "word_chars": without(SPACES).cast("bigint"),
