@@ -24,7 +24,7 @@ from vigil.plans.validation import (
     CUSTOMER_COLUMNS,
     _value_case,
 )
-from vigil.session import stored
+from vigil import session
 from vigil.sources.store import AppendLog, SnapshotTable
 from vigil.sources.tables import TableFolder
 
@@ -298,7 +298,7 @@ def _clean_table(spark: SparkSession, folder: str, job: str, with_changes: bool
     res = rp.clean_lov(df, cm.CUSTOMER, "c_customer_sk", checks, with_changes=with_changes)
     base = cm.run_folder(spark, job)
     stored = _snapshot(spark, base, "crm_customer", res.cleaned)
-    report = stored(res.report.orderBy("column_name", "rule_code"))
+    report = session.stored(res.report.orderBy("column_name", "rule_code"))
     log = cleaning_log_rows(spark, report.collect(), res.checks, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     AppendLog(spark, f"{base}/process_logging", PROCESS_LOG_SCHEMA).append(log)
     return stored, report, log, base
@@ -336,7 +336,7 @@ def clean_schema_lov_run_job(spark: SparkSession, folder: str) -> DataFrame:
         mine = [c for c in checks if c.object_name == name]
         res = rp.clean_lov(tables(name), name, TABLE_KEY_COLUMN[name], mine)
         _snapshot(spark, base, name.lower(), res.cleaned)
-        rep = stored(res.report)
+        rep = session.stored(res.report)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         log = cleaning_log_rows(spark, rep.collect(), res.checks, now, first_id=next_id)
         next_id += log.count()
@@ -399,7 +399,7 @@ def master_clean_table_run_job(spark: SparkSession, folder: str) -> DataFrame:
         materialize=lambda d, last: _snapshot(spark, base, "crm_customer" if last else f"stage_{next(counter)}", d),
     )
     lov_report = lov.report.select(F.lit("LOV").alias("stage"), "*")
-    report = stored(lov_report.unionByName(rest.report))
+    report = session.stored(lov_report.unionByName(rest.report))
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stage_log = [
         (i + 1, "master_clean_table", f"stage {r['stage']}", f"{r['column_name']}:{r['rule_code']}={r['nb_rows_changed']}", now + dt.timedelta(microseconds=i))
