@@ -155,7 +155,7 @@ def test_suffix_tree(documents, nothing):
 
 
 def test_next_bytes_sum_to_one(documents):
-    tree = suffix_tree.grow_tree(suffix_tree.corpus_counts(documents))
+    tree = suffix_tree.grow_tree(documents, suffix_tree.corpus_counts(documents))
     own = {b: 10 ** suffix_tree.tree_scores([b"kar" + bytes([b])], tree)[0] for b in range(256)}
     assert sum(own.values()) == pytest.approx(10 ** suffix_tree.tree_scores([b"kar"], tree)[0], rel=1e-3)
 

@@ -8,7 +8,8 @@ kept that ends there.
 
 N-grams and words are counted over all training documents.  Contexts must make
 up a fixed share of the corpus, which bounds the tree that is shipped whatever
-the corpus.  The vocabulary has no such bound: only its commonest words are
+the corpus.  A context can only be common if every shorter run of bytes in it is,
+so long contexts are counted last, and only where the shorter ones are common.  The vocabulary has no such bound: only its commonest words are
 shipped, the others meet their counts in a join.
 
 Texts are read as words, A-Z made small, joined by one space, and an end mark.
@@ -44,25 +45,60 @@ COMMON_WORDS = 65_536
 #: Distinct words or n-grams that a counting task gathers before it hands them on.
 GATHERED = 400_000
 
+#: Longest context counted by each pass over the texts.
+PASSES = (3, 4, DEPTH)
+
+#: Bytes of text whose n-grams are worked out at once.
+BLOCK = 1 << 20
+
+#: Bits of the hash by which a task looks common contexts up.
+SLOT_BITS = 22
+
 
 def read(text: bytes) -> tuple[list[bytes], bytes]:
     words = text.lower().split()
     return words, b" ".join(words) + END
 
 
-def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with the ``DEPTH`` bytes before it, packed into one number, and counts."""
+def _slot(contexts: np.ndarray) -> np.ndarray:
+    return ((contexts.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _grams(texts: list[bytes], length: int, shorter: int, common: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte with the ``length`` bytes before it, packed into one number, and counts.
+
+    The number's highest byte tells the length of the context.  With ``common``, a
+    table of slots of common contexts of ``shorter`` bytes, each context reaches back
+    as far as all runs of that length in it are common, and those that reach no
+    further than ``shorter`` are left out.
+    """
     data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
     data[data == END[0]] = 0
     starts = np.cumsum([0, *map(len, texts)])[:-1]
     code = data.copy()
-    for i, back in enumerate(before(data, starts, DEPTH), 1):
+    for i, back in enumerate(before(data, starts, length), 1):
         code |= back << (8 * i)
-    return np.unique(code, return_counts=True)
-
+    reach = np.int64(length)
+    if common is not None:
+        rare = ~common[_slot((code >> 8) & ((1 << 8 * shorter) - 1))]
+        going, reach = ~rare, np.full(len(code), shorter)
+        for back in before(rare, starts, length - shorter):
+            going &= ~back
+            reach += going
+        code, reach = code[reach > shorter], reach[reach > shorter]
+        code &= (np.int64(1) << 8 * (reach + 1)) - 1
+    return np.unique(code | reach << 56, return_counts=True)
+
+
+def corpus_counts(
+    documents: DataFrame, text: str = "text", length: int = PASSES[0], shorter: int = 0, common: list[int] | None = None
+) -> DataFrame:
+    """(word, gram, n): how often every word and every n-gram occurs; one of the two is NULL.
 
-def corpus_counts(documents: DataFrame, text: str = "text") -> DataFrame:
-    """(word, gram, n): how often every word and every n-gram occurs; one of the two is NULL."""
+    With ``common`` contexts of ``shorter`` bytes, only n-grams made up of them are
+    counted, and no words.
+    """
+    slots = None if common is None else np.unique(_slot(np.array(common, np.int64)))
 
     def rows(counts: Counter) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([
@@ -78,16 +114,21 @@ def corpus_counts(documents: DataFrame, text: str = "text") -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.nulls(len(code), pa.binary()), pa.array(code), pa.array(n)], ["word", "gram", "n"])
 
     def count(batches):
+        table = None
+        if slots is not None:
+            table = np.zeros(1 << SLOT_BITS, bool)
+            table[slots] = True
         words, held, waiting, size = Counter(), [], [], 0
         for batch in batches:
             for t in batch.column(0):
                 own, line = read(t.as_py())
-                words.update(own)
-                words[END] += 1
+                if table is None:
+                    words.update(own)
+                    words[END] += 1
                 waiting.append(line)
                 size += len(line)
-                if size > 4 << 20:
-                    held.append(_grams(waiting))
+                if size > BLOCK:
+                    held.append(_grams(waiting, length, shorter, table))
                     waiting, size = [], 0
                     if sum(len(c) for c, _ in held) > 4 * GATHERED:
                         held = [merged(held)]
@@ -98,7 +139,7 @@ def corpus_counts(documents: DataFrame, text: str = "text") -> DataFrame:
                     yield rows(words)
                     words = Counter()
         if waiting:
-            held.append(_grams(waiting))
+            held.append(_grams(waiting, length, shorter, table))
         if held:
             yield gram_rows(held)
         yield rows(words)
@@ -107,29 +148,39 @@ def corpus_counts(documents: DataFrame, text: str = "text") -> DataFrame:
     return counted.groupBy("word", "gram").agg(F.sum("n").alias("n"))
 
 
-@dataclass(frozen=True)
-class SuffixTree:
-    symbol: np.ndarray  # byte -> column; 0 for the end mark, the last for bytes never seen
-    longer: np.ndarray  # node * columns + symbol before the context -> longer context, or -1
-    score: np.ndarray  # node * columns + next symbol -> log10 probability
-
-
-def grow_tree(counts: DataFrame) -> SuffixTree:
-    """Build the tree from ``corpus_counts``."""
-    grams = counts.where(F.col("gram").isNotNull())
-    by_length = grams.select(
-        F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("length"), "gram", "n"
+def common_contexts(counts: DataFrame, shortest: int, least: float) -> dict[tuple[int, int], tuple[list[int], list[int]]]:
+    """(length, context) of every context of ``shortest`` or more bytes found ``least``
+    times: the bytes that follow it and how often.  The empty context always counts."""
+    by_length = counts.where(F.col("gram").isNotNull()).select(
+        F.explode(F.sequence(F.lit(shortest), F.shiftright("gram", 56).cast("int"))).alias("length"), "gram", "n"
     ).select(
         "length", F.col("gram").bitwiseAND(255).alias("next"), "n",
         F.expr("shiftright(gram, 8) & (shiftleft(1L, 8 * length) - 1)").alias("context"),
     ).groupBy("length", "context", "next").agg(F.sum("n").alias("n"))
-    total = grams.agg(F.sum("n")).first()[0] or 0
     common = (
         by_length.groupBy("length", "context")
         .agg(F.sum("n").alias("total"), F.collect_list("next").alias("next"), F.collect_list("n").alias("n"))
-        .where((F.col("total") >= LEAST_SHARE * total) | (F.col("length") == 0)).select("length", "context", "next", "n").collect()
+        .where((F.col("total") >= least) | (F.col("length") == 0)).select("length", "context", "next", "n").collect()
     )
-    found = {(r["length"], r["context"]): (r["next"], r["n"]) for r in common}
+    return {(r["length"], r["context"]): (r["next"], r["n"]) for r in common}
+
+
+@dataclass(frozen=True)
+class SuffixTree:
+    symbol: np.ndarray  # byte -> column; 0 for the end mark, the last for bytes never seen
+    longer: np.ndarray  # node * columns + symbol before the context -> longer context, or -1
+    score: np.ndarray  # node * columns + next symbol -> log10 probability
+
+
+def grow_tree(documents: DataFrame, counts: DataFrame, text: str = "text") -> SuffixTree:
+    """Build the tree of ``documents`` from their first ``corpus_counts``, counting on
+    for longer contexts."""
+    least = LEAST_SHARE * (counts.where(F.col("gram").isNotNull()).agg(F.sum("n")).first()[0] or 0)
+    found = common_contexts(counts, 0, least)
+    for shorter, length in zip(PASSES, PASSES[1:]):
+        common = [context for size, context in found if size == shorter]
+        if common:
+            found |= common_contexts(corpus_counts(documents, text, length, shorter, common), shorter + 1, least)
     seen = sorted({0, *found.get((0, 0), ([], []))[0]})
     symbol = np.full(256, len(seen), np.int64)
     symbol[seen] = np.arange(len(seen))
@@ -198,7 +249,7 @@ def score_texts(
     counts = corpus_counts(training, text).checkpoint()
     vocabulary = counts.where(F.col("word").isNotNull()).select("word", F.col("n").alias("seen"))
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.lit(1))).first()
-    tree = grow_tree(counts)
+    tree = grow_tree(training, counts, text)
     common = {bytes(w): n for w, n in vocabulary.orderBy(F.desc("seen"), "word").limit(common_words).collect()}
     logs = {w: float(np.log10(n + 1)) for w, n in common.items()}
     names = ["row", "key", "word", "times", "known", "told", "score"]
