@@ -18,9 +18,10 @@ from vigil.operators.validate import ERROR_RECORD_ID, validation_summary_of
 CHECK_KEY = ["table_name", "column_name", "rule_code"]
 
 
-def validation_summary(results: DataFrame, run_id: str) -> DataFrame:
-    """Total, valid, invalid and error verdicts per check of one run, sorted."""
-    return validation_summary_of(results.where(F.col("validation_id") == F.lit(run_id)))
+def validation_summary(results: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Total, valid, invalid and error verdicts per check of one run (by default the latest), sorted."""
+    rows = latest_run_rows(results) if run_id is None else results.where(F.col("validation_id") == F.lit(run_id))
+    return validation_summary_of(rows)
 
 
 def latest_run(results: DataFrame) -> DataFrame:

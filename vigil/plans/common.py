@@ -61,8 +61,12 @@ def cleaner_checks(tables: TableFolder, kind: str, object_name: str | None = Non
     return checks, skipped
 
 
-def subject_tables(tables: TableFolder, names: list[str]) -> dict[str, TableInput]:
-    return {n: TableInput(tables(n), TABLE_KEYS[n]) for n in names}
+def subject_tables(
+    tables: TableFolder, names: list[str], keys: dict[str, list[str]] = TABLE_KEYS
+) -> dict[str, TableInput]:
+    """The named tables that the folder holds.  One without a key in ``keys`` goes by its first column."""
+    found = {n.upper(): tables(n) for n in names if tables.has(n)}
+    return {n: TableInput(df, keys.get(n, df.columns[:1])) for n, df in found.items()}
 
 
 def registry(spark: SparkSession) -> CheckRegistry:

@@ -9,6 +9,8 @@ registered as views under their names; tests compare the two.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from vigil.operators import catalog as cat
 from vigil.operators.validate import (
     ERROR_RECORD_ID,
     RUN_LOG_SCHEMA,
+    RunContext,
+    RunOutcome,
+    make_run_id,
     run_status,
     run_validation,
     validate_table,
@@ -296,6 +301,8 @@ def check_custom_function_job(spark: SparkSession, folder: str) -> DataFrame:
 def _run(spark: SparkSession, folder: str, job: str, names: list[str], schema_wide: bool, rows=None):
     tables = TableFolder(spark, folder)
     checks, skipped = cm.validator_checks(tables, object_name=None if schema_wide else names[0], schema_wide=schema_wide)
+    if schema_wide:
+        names = sorted({*names, *(c.object_name.upper() for c in checks)})
     subjects = cm.subject_tables(tables, names)
     if rows is not None:
         subjects = {n: type(t)(rows(n, t.df), t.key) for n, t in subjects.items()}
@@ -306,6 +313,28 @@ def _run(spark: SparkSession, folder: str, job: str, names: list[str], schema_wi
     return outcome, base
 
 
+def validate_into(
+    spark: SparkSession, folder: str, store: VerdictStore, table: str, key: list[str] | None = None,
+    run_at: dt.datetime | None = None, run_log: AppendLog | None = None,
+) -> RunOutcome:
+    """Validate one table of the folder and add the verdicts to ``store`` under a new run id.
+
+    ``key`` names the columns that identify a record, by default those of the
+    standard tables, else the first column.  The reports of
+    ``vigil.operators.reports`` take ``store.read()``.  A table that the folder
+    lacks raises ``FileNotFoundError``.
+    """
+    tables = TableFolder(spark, folder)
+    keys = cm.TABLE_KEYS | ({table.upper(): key} if key else {})
+    subjects = cm.subject_tables(tables, [table], keys)
+    if not subjects:
+        raise FileNotFoundError(tables.path(table))
+    run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    checks, skipped = cm.validator_checks(tables, object_name=table)
+    ctx = RunContext(run_id=make_run_id(run_at, unique=True), run_at=run_at)
+    return run_validation(subjects, checks, skipped, cm.registry(spark), ctx, store, run_log)
+
+
 VALIDATE_TABLE_RUN_SQL = _WITH_VALIDATOR + _verdicts_sql(
     "CRM_CUSTOMER", "c", "crm_customer", CUSTOMER_COLUMNS, "c_customer_sk"
 )

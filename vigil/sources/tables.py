@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigil.sources.store import is_folder
+from vigil.sources.store import is_folder, path_exists
 
 
 class TableFolder:
@@ -24,6 +24,9 @@ class TableFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def has(self, name: str) -> bool:
+        return path_exists(self.spark, self.path(name))
+
     def __call__(self, name: str) -> DataFrame:
         return self.read(name)
 
