@@ -43,17 +43,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     propagation alone.  Labels only decrease and stay inside the component,
     so the rounds end, with every node labelled by the smallest node of its
     component, when no label changes.  Each round's labels are checkpointed
-    in the cluster's checkpoint folder to keep the lineage short.
+    in the cluster's checkpoint folder to keep the lineage short.  So are the
+    labels per contact and the proposals: a join of stored rows can be split
+    at run time where one contact or label has very many of them.
     Returns (node, label).
     """
     edges = stored(edges)
     labels = edges.groupBy("node").agg(F.min("node").alias("label")).checkpoint()
     while True:
-        per_contact = edges.join(labels, "node").groupBy("contact").agg(F.min("label").alias("clabel"))
+        per_contact = edges.join(labels, "node").groupBy("contact").agg(F.min("label").alias("clabel")).checkpoint()
         proposed = edges.join(per_contact, "contact").groupBy("node").agg(F.min("clabel").alias("new"))
         step = labels.join(proposed, "node", "left").select(
             "node", "label", F.least("label", F.coalesce("new", "label")).alias("new")
-        )
+        ).checkpoint()
         hop = step.select(F.col("node").alias("via"), F.col("new").alias("via_label"))
         updated = (
             step.join(hop, step["new"] == hop["via"], "left")
@@ -70,7 +72,8 @@ def contact_clusters(df: DataFrame, key: str, email: str, phone: str) -> DataFra
     """Keys sharing an e-mail or phone, transitively: (key, cluster_id, cluster_size)
     for clusters of two or more keys; cluster_id is the smallest key."""
     labels = connected_components(contact_keys(df, key, email, phone))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    # Stored, so that the join can split a very large cluster.
+    sizes = stored(labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")))
     return (
         labels.join(sizes, "label")
         .where(F.col("cluster_size") >= 2)
