@@ -160,6 +160,16 @@ def test_next_bytes_sum_to_one(documents):
     assert sum(own.values()) == pytest.approx(10 ** suffix_tree.tree_scores([b"kar"], tree)[0], rel=1e-3)
 
 
+def test_counting_in_passes_misses_no_context(documents, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "LEAST_SHARE", 2e-3)
+    monkeypatch.setattr(suffix_tree, "LEAST_DIVERGENCE", -1.0)  # keeps every common context
+    staged = suffix_tree.grow_tree(documents, suffix_tree.corpus_counts(documents))
+    monkeypatch.setattr(suffix_tree, "PASSES", (suffix_tree.DEPTH,))
+    whole = suffix_tree.grow_tree(documents, suffix_tree.corpus_counts(documents, length=suffix_tree.DEPTH))
+    assert staged.longer.tolist() == whole.longer.tolist() and staged.score.tolist() == whole.score.tolist()
+    assert (staged.longer >= 0).sum() > 50
+
+
 def test_language(spark, documents, nothing):
     texts = [("xx", "the ring of the thing is thin"), ("yy", "der ungeheure zug ist schön")]
     known = spark.createDataFrame([(i, *texts[i % 2]) for i in range(20)] + [(99, None, "nobody knows")], "doc_id bigint, lang string, text string")
