@@ -3,8 +3,8 @@
 import os
 import random
 import re
-from collections import Counter
-from math import log10
+from collections import Counter, defaultdict
+from math import log, log10
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,20 +154,52 @@ def test_suffix_tree(documents, nothing):
     assert untrained.where("n_known > 0 or score >= 0").isEmpty() and untrained.count() == len(rows)
 
 
-def test_next_bytes_sum_to_one(documents):
-    tree = suffix_tree.grow_tree(documents, suffix_tree.corpus_counts(documents))
-    own = {b: 10 ** suffix_tree.tree_scores([b"kar" + bytes([b])], tree)[0] for b in range(256)}
-    assert sum(own.values()) == pytest.approx(10 ** suffix_tree.tree_scores([b"kar"], tree)[0], rel=1e-3)
+def plain_tree(lines):
+    """log10 probability of a line by a suffix tree in plain Python, all contexts counted at once."""
+    after = defaultdict(Counter)
+    for line in lines:
+        for i, b in enumerate(line):
+            for k in range(7):
+                after[(bytes(6) + line)[i + 6 - k : i + 6]][b] += 1
 
+    def p(context, b):
+        if not context:
+            return (after[b""][b] + 1) / (after[b""].total() + 256)
+        n, above = after.get(context, Counter()), p(context[1:], b)
+        return (n[b] + 8 * above) / (n.total() + 8) if n.total() >= 5 else above
 
-def test_counting_in_passes_misses_no_context(documents, monkeypatch):
-    monkeypatch.setattr(suffix_tree, "LEAST_SHARE", 2e-3)
-    monkeypatch.setattr(suffix_tree, "LEAST_DIVERGENCE", -1.0)  # keeps every common context
-    staged = suffix_tree.grow_tree(documents, suffix_tree.corpus_counts(documents))
-    monkeypatch.setattr(suffix_tree, "PASSES", (suffix_tree.DEPTH,))
-    whole = suffix_tree.grow_tree(documents, suffix_tree.corpus_counts(documents, length=suffix_tree.DEPTH))
-    assert staged.longer.tolist() == whole.longer.tolist() and staged.score.tolist() == whole.score.tolist()
-    assert (staged.longer >= 0).sum() > 50
+    kept = set()
+    for context, n in list(after.items()):
+        if len(context) > 3 and n.total() >= 5 and sum(m * log(m / n.total() / p(context[1:], b)) for b, m in n.items()) >= 20:
+            kept |= {context[k:] for k in range(len(context) - 3)}
+
+    def score(line):
+        told = 0
+        for i, b in enumerate(line):
+            before = (bytes(6) + line)[i : i + 6]
+            told += log10(p(next((before[k:] for k in range(3) if before[k:] in kept), before[3:]), b))
+        return told
+
+    return score
+
+
+@pytest.mark.parametrize("most_grams", [0, 50, 1 << 20])
+def test_tree_scores(documents, most_grams):
+    def line(r):
+        return suffix_tree.read((r.text or "").encode())[1].replace(b"\n", b"\0")
+
+    rows = documents.collect()
+    score = plain_tree([line(r) for r in rows if r.doc_id != 5 and r.doc_id])
+    want = sorted((r.doc_id or 0, score(line(r))) for r in rows)
+    got = suffix_tree.score_texts(documents, F.col("doc_id") != 5, most_grams=most_grams).collect()
+    assert [x for r in sorted((r.doc_id or 0, r.score) for r in got) for x in r] == pytest.approx([x for r in want for x in r], rel=1e-5)
+
+
+def test_rare_contexts_count_in_a_larger_corpus(spark):
+    filler, phrase = prose(12_000, 7), "qzxjv wkpyq fghd"
+    texts = spark.range(160).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 12, phrase).otherwise(filler).alias("text"))
+    told = suffix_tree.score_texts(texts.where("doc_id = 0"), texts).first().score
+    assert told > -0.5 * len(phrase)
 
 
 def test_language(spark, documents, nothing):

@@ -122,7 +122,7 @@ def benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Suffix-tree and word-frequency scores of every document, learned outside fold 2 of 7."""
     documents = read(spark, folder, "documents")
-    scores = score_texts(documents, documents.where(fold("doc_id", 7) != 2))
+    scores = score_texts(documents, fold("doc_id", 7) != 2)
     return scores.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), *scores.columns[1:])
 
 

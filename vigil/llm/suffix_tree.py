@@ -1,37 +1,39 @@
 """Language model scoring with a probabilistic suffix tree.
 
 The tree's nodes are contexts: the last bytes of a text, of varying length.
-A context is kept if it is common enough and its next-byte distribution departs
-from that of the next shorter context.  Every distribution is smoothed with the
-shorter context's.  A text is scored byte by byte, each from the longest context
-kept that ends there.
+A context of more than ``SHORT`` bytes is kept if it is common enough and its
+next-byte distribution, or that of a longer context, departs from that of the
+next shorter one.  Every distribution is smoothed with the shorter context's.  A
+text is scored byte by byte, each from the longest context kept that ends there.
 
-N-grams and words are counted over all training documents.  Contexts must make
-up a fixed share of the corpus, which bounds the tree that is shipped whatever
-the corpus.  A context can only be common if every shorter run of bytes in it is,
-so long contexts are counted last, and only where the shorter ones are common.  The vocabulary has no such bound: only its commonest words are
-shipped, the others meet their counts in a join.
+N-grams and words are counted over all training documents.  The least count of a
+context is fixed, so the tree grows with the corpus and stays a table: a row for
+every n-gram of the scored and the training texts.  An n-gram reaches no further
+back than its contexts are common.  The commonest n-grams and words are shipped,
+the others meet their scores and counts in a join.
 
 Texts are read as words, A-Z made small, joined by one space, and an end mark.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import dataclass
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.rows import before, sum_by_text, text_bytes
+from vigil.llm.rows import before, text_bytes
 
 DEPTH = 6
 END = b"\n"
 
-#: Share of the corpus that a context must make up.
-LEAST_SHARE = 4e-6
+#: Longest context that is always kept.  N-grams that share one are scored by one task.
+SHORT = 3
+
+#: Fewest times a context is found; fewer could hardly reach ``LEAST_DIVERGENCE``.
+LEAST_COUNT = 5
 
 #: Evidence (nats) against the shorter context's distribution that keeps a context.
 LEAST_DIVERGENCE = 20.0
@@ -39,19 +41,17 @@ LEAST_DIVERGENCE = 20.0
 #: Weight of the shorter context's distribution, in observations.
 SMOOTHING = 8.0
 
-#: Commonest words whose counts are shipped.
+#: Commonest words whose counts are shipped, and commonest n-grams whose scores are.
 COMMON_WORDS = 65_536
+COMMON_GRAMS = 1 << 21
 
-#: Distinct words or n-grams that a counting task gathers before it hands them on.
+#: Distinct words, or a quarter of the n-grams, that a counting task gathers before it hands them on.
 GATHERED = 400_000
 
-#: Longest context counted by each pass over the texts.
-PASSES = (3, 4, DEPTH)
-
 #: Bytes of text whose n-grams are worked out at once.
 BLOCK = 1 << 20
 
-#: Bits of the hash by which a task looks common contexts up.
+#: Bits of the hash by which a task looks common contexts and n-grams up.
 SLOT_BITS = 22
 
 
@@ -60,206 +60,223 @@ def read(text: bytes) -> tuple[list[bytes], bytes]:
     return words, b" ".join(words) + END
 
 
-def _slot(contexts: np.ndarray) -> np.ndarray:
-    return ((contexts.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+def _slot(codes: np.ndarray) -> np.ndarray:
+    return ((codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
 
+def _last(codes: np.ndarray, size: int) -> np.ndarray:
+    return codes & ((np.int64(1) << 8 * size) - 1)
 
-def _grams(texts: list[bytes], length: int, shorter: int, common: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with the ``length`` bytes before it, packed into one number, and counts.
 
-    The number's highest byte tells the length of the context.  With ``common``, a
-    table of slots of common contexts of ``shorter`` bytes, each context reaches back
-    as far as all runs of that length in it are common, and those that reach no
-    further than ``shorter`` are left out.
+def grams(texts: list[bytes], common: np.ndarray | None = None) -> np.ndarray:
+    """Every byte with the bytes before it, packed into one number, whose highest byte
+    tells how many those are: ``SHORT`` + 1, or with ``common``, a table of slots of
+    common contexts of that length, as many as all runs of that length are common,
+    ``SHORT`` at least and ``DEPTH`` at most.
     """
     data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
     data[data == END[0]] = 0
     starts = np.cumsum([0, *map(len, texts)])[:-1]
     code = data.copy()
-    for i, back in enumerate(before(data, starts, length), 1):
+    for i, back in enumerate(before(data, starts, SHORT + 1 if common is None else DEPTH), 1):
         code |= back << (8 * i)
-    reach = np.int64(length)
-    if common is not None:
-        rare = ~common[_slot((code >> 8) & ((1 << 8 * shorter) - 1))]
-        going, reach = ~rare, np.full(len(code), shorter)
-        for back in before(rare, starts, length - shorter):
-            going &= ~back
-            reach += going
-        code, reach = code[reach > shorter], reach[reach > shorter]
-        code &= (np.int64(1) << 8 * (reach + 1)) - 1
-    return np.unique(code | reach << 56, return_counts=True)
-
-
-def corpus_counts(
-    documents: DataFrame, text: str = "text", length: int = PASSES[0], shorter: int = 0, common: list[int] | None = None
-) -> DataFrame:
-    """(word, gram, n): how often every word and every n-gram occurs; one of the two is NULL.
-
-    With ``common`` contexts of ``shorter`` bytes, only n-grams made up of them are
-    counted, and no words.
-    """
-    slots = None if common is None else np.unique(_slot(np.array(common, np.int64)))
+    if common is None:
+        return code | np.int64(SHORT + 1) << 56
+    reach = np.full(len(code), SHORT)
+    going = np.ones(len(code), bool)
+    for skipped in range(DEPTH - SHORT):
+        going &= common[_slot(_last(code >> 8 * (skipped + 1), SHORT + 1))]
+        reach += going
+    return _last(code, reach + 1) | reach << 56
+
+
+def corpus_counts(texts: DataFrame, common: np.ndarray | None = None) -> DataFrame:
+    """(word, gram, n, uses): how often words and n-grams occur in the ``learned`` and in the
+    ``scored`` ones of the texts, in parts to be added up; word or gram is NULL.  With
+    ``common`` contexts, no words are counted."""
+    packed = None if common is None else np.packbits(common)
+    names = ["word", "gram", "n", "uses"]
 
     def rows(counts: Counter) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([
-            pa.array(counts.keys(), pa.binary()), pa.nulls(len(counts), pa.int64()), pa.array(counts.values(), pa.int64())
-        ], ["word", "gram", "n"])
+            pa.array(counts.keys(), pa.binary()), pa.nulls(len(counts), pa.int64()), pa.array(counts.values(), pa.int64()),
+            pa.nulls(len(counts), pa.int64()),
+        ], names)
 
-    def merged(held: list) -> tuple[np.ndarray, np.ndarray]:
-        code, place = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
-        return code, np.bincount(place, np.concatenate([n for _, n in held])).astype(np.int64)
+    def counted(lines: list[bytes], table: np.ndarray | None, learned: bool, scored: bool) -> tuple[np.ndarray, ...]:
+        code, n = np.unique(grams(lines, table), return_counts=True)
+        return code, n * learned, n * scored
+
+    def merged(held: list) -> tuple[np.ndarray, ...]:
+        codes, n, uses = map(np.concatenate, zip(*held))
+        code, place = np.unique(codes, return_inverse=True)
+        return code, np.bincount(place, n).astype(np.int64), np.bincount(place, uses).astype(np.int64)
 
     def gram_rows(held: list) -> pa.RecordBatch:
-        code, n = merged(held)
-        return pa.RecordBatch.from_arrays([pa.nulls(len(code), pa.binary()), pa.array(code), pa.array(n)], ["word", "gram", "n"])
+        code, n, uses = merged(held)
+        return pa.RecordBatch.from_arrays([pa.nulls(len(code), pa.binary()), *map(pa.array, (code, n, uses))], names)
 
     def count(batches):
-        table = None
-        if slots is not None:
-            table = np.zeros(1 << SLOT_BITS, bool)
-            table[slots] = True
-        words, held, waiting, size = Counter(), [], [], 0
+        table = None if packed is None else np.unpackbits(packed).astype(bool)
+        words, held, waiting, size = Counter(), [], defaultdict(list), Counter()
         for batch in batches:
-            for t in batch.column(0):
+            for t, *kind in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 own, line = read(t.as_py())
                 if table is None:
                     words.update(own)
                     words[END] += 1
-                waiting.append(line)
-                size += len(line)
-                if size > BLOCK:
-                    held.append(_grams(waiting, length, shorter, table))
-                    waiting, size = [], 0
-                    if sum(len(c) for c, _ in held) > 4 * GATHERED:
+                kind = tuple(kind)
+                waiting[kind].append(line)
+                size[kind] += len(line)
+                if size[kind] > BLOCK:
+                    held.append(counted(waiting.pop(kind), table, *kind))
+                    size[kind] = 0
+                    if sum(len(c) for c, *_ in held) > 8 * GATHERED:
                         held = [merged(held)]
-                        if len(held[0][0]) > 2 * GATHERED:
+                        if len(held[0][0]) > 4 * GATHERED:
                             yield gram_rows(held)
                             held = []
                 if len(words) > GATHERED:
                     yield rows(words)
                     words = Counter()
-        if waiting:
-            held.append(_grams(waiting, length, shorter, table))
+        held += [counted(lines, table, *kind) for kind, lines in waiting.items()]
         if held:
             yield gram_rows(held)
         yield rows(words)
 
-    counted = documents.select(text_bytes(text).alias("text")).mapInArrow(count, "word binary, gram bigint, n bigint")
-    return counted.groupBy("word", "gram").agg(F.sum("n").alias("n"))
-
-
-def common_contexts(counts: DataFrame, shortest: int, least: float) -> dict[tuple[int, int], tuple[list[int], list[int]]]:
-    """(length, context) of every context of ``shortest`` or more bytes found ``least``
-    times: the bytes that follow it and how often.  The empty context always counts."""
-    by_length = counts.where(F.col("gram").isNotNull()).select(
-        F.explode(F.sequence(F.lit(shortest), F.shiftright("gram", 56).cast("int"))).alias("length"), "gram", "n"
-    ).select(
-        "length", F.col("gram").bitwiseAND(255).alias("next"), "n",
-        F.expr("shiftright(gram, 8) & (shiftleft(1L, 8 * length) - 1)").alias("context"),
-    ).groupBy("length", "context", "next").agg(F.sum("n").alias("n"))
-    common = (
-        by_length.groupBy("length", "context")
-        .agg(F.sum("n").alias("total"), F.collect_list("next").alias("next"), F.collect_list("n").alias("n"))
-        .where((F.col("total") >= least) | (F.col("length") == 0)).select("length", "context", "next", "n").collect()
-    )
-    return {(r["length"], r["context"]): (r["next"], r["n"]) for r in common}
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    symbol: np.ndarray  # byte -> column; 0 for the end mark, the last for bytes never seen
-    longer: np.ndarray  # node * columns + symbol before the context -> longer context, or -1
-    score: np.ndarray  # node * columns + next symbol -> log10 probability
-
-
-def grow_tree(documents: DataFrame, counts: DataFrame, text: str = "text") -> SuffixTree:
-    """Build the tree of ``documents`` from their first ``corpus_counts``, counting on
-    for longer contexts."""
-    least = LEAST_SHARE * (counts.where(F.col("gram").isNotNull()).agg(F.sum("n")).first()[0] or 0)
-    found = common_contexts(counts, 0, least)
-    for shorter, length in zip(PASSES, PASSES[1:]):
-        common = [context for size, context in found if size == shorter]
-        if common:
-            found |= common_contexts(corpus_counts(documents, text, length, shorter, common), shorter + 1, least)
-    seen = sorted({0, *found.get((0, 0), ([], []))[0]})
-    symbol = np.full(256, len(seen), np.int64)
-    symbol[seen] = np.arange(len(seen))
-    symbol[END[0]] = 0
-    size = len(seen) + 1
-    unseen = 256 - len(seen)
-
-    def tally(node: tuple[int, int]) -> np.ndarray:
-        n = np.zeros(size)
-        n[symbol[found[node][0]]] = found[node][1]
-        return n
-
-    root = tally((0, 0)) if found else np.zeros(size)
-    share = np.append(np.ones(size - 1), unseen)
-    nodes, parents = {(0, 0): (root + share) / (root.sum() + 256)}, {}
-    for length, context in sorted(found):
-        if length:
-            shorter = (length - 1, context & ((1 << 8 * (length - 1)) - 1))
-            if shorter in nodes:
-                n, p = tally((length, context)), nodes[shorter]
-                nodes[length, context] = (n + SMOOTHING * p) / (n.sum() + SMOOTHING)
-                some = n > 0
-                told = (n[some] * np.log(n[some] / n.sum() / p[some])).sum()
-                parents[length, context] = shorter, told
-    kept = {(0, 0)}
-    for node in sorted(parents, reverse=True):
-        if parents[node][1] >= LEAST_DIVERGENCE or node in kept:
-            kept |= {node, parents[node][0]}
-    place = {node: i for i, node in enumerate(sorted(kept))}
-    longer = np.full(len(place) * size, -1, np.int32)
-    score = np.empty((len(place), size), np.float32)
-    for node, i in place.items():
-        score[i] = np.log10(nodes[node] / share)
-        if node in parents:
-            longer[place[parents[node][0]] * size + symbol[node[1] >> 8 * (node[0] - 1)]] = i
-    return SuffixTree(symbol, longer, score.ravel())
-
-
-def tree_scores(lines: list[bytes], tree: SuffixTree) -> np.ndarray:
-    """log10 probability of each text, end mark included."""
-    size = int(tree.symbol.max()) + 1
-
-    def cost(codes: np.ndarray, back: list[np.ndarray]) -> np.ndarray:
-        node = np.zeros(len(codes), np.int64)
-        open_ = np.arange(len(codes))
-        for symbols in back:
-            step = tree.longer[node[open_] * size + symbols[open_]]
-            open_, step = open_[step >= 0], step[step >= 0]
-            node[open_] = step
-        return tree.score[node * size + codes][:, None]
-
-    offsets = np.cumsum([0, *map(len, lines)])
-    return sum_by_text(np.frombuffer(b"".join(lines), np.uint8), offsets, tree.symbol, DEPTH, 1, cost)[:, 0]
+    return texts.select("text", "learned", "scored").mapInArrow(count, "word binary, gram bigint, n bigint, uses bigint")
+
+
+def common_contexts(counts: DataFrame) -> np.ndarray:
+    """Table of the slots of all contexts of ``SHORT`` + 1 bytes found ``LEAST_COUNT`` times."""
+    context = F.shiftright("gram", 8).bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
+    found = counts.where(F.col("gram").isNotNull()).groupBy(context.alias("context")).agg(F.sum("n").alias("n"))
+
+    def slots(batches):
+        table = np.zeros(1 << SLOT_BITS, bool)
+        for batch in batches:
+            table[_slot(batch.column(0).to_numpy())] = True
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(table))], ["slot"])
+
+    table = np.zeros(1 << SLOT_BITS, bool)
+    common = found.where(F.col("n") >= LEAST_COUNT).select("context").mapInArrow(slots, "slot bigint").distinct()
+    table[common.toArrow()["slot"].to_numpy()] = True
+    return table
+
+
+def _found(codes: np.ndarray, n: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """How often each of the ``wanted`` codes is found."""
+    if not len(codes):
+        return np.zeros(len(wanted))
+    known, place = np.unique(codes, return_inverse=True)
+    at = np.searchsorted(known, wanted).clip(max=len(known) - 1)
+    return np.where(known[at] == wanted, np.bincount(place, n)[at], 0)
+
+
+def gram_scores(code: np.ndarray, n: np.ndarray, short: np.ndarray, short_n: np.ndarray) -> np.ndarray:
+    """log10 probability of the last byte of each distinct n-gram, found ``n`` times in training.
+
+    All n-grams that share their last ``SHORT`` bytes of context must be there.
+    ``short`` holds the training n-grams with contexts of that length, and their counts.
+    """
+    p = (_found(_last(short, 1), short_n, _last(code, 1)) + 1) / (short_n.sum() + 256)
+    for length in range(1, SHORT + 1):
+        total = _found(_last(short >> 8, length), short_n, _last(code >> 8, length))
+        own = _found(_last(short, length + 1), short_n, _last(code, length + 1))
+        p = np.where(total >= LEAST_COUNT, (own + SMOOTHING * p) / (total + SMOOTHING), p)
+    score, levels = p.copy(), []
+    for length in range(SHORT + 1, DEPTH + 1):
+        rows = np.flatnonzero(code >> 56 >= length)
+        times, above = n[rows], p[rows]
+        context = np.unique(_last(code[rows] >> 8, length), return_inverse=True)[1]
+        gram = np.unique(_last(code[rows], length + 1), return_inverse=True)[1]
+        total, own = np.bincount(context, times), np.bincount(gram, times)[gram]
+        told = np.bincount(context, times * np.log(np.where(times > 0, own / np.maximum(total[context], 1) / above, 1)))
+        p = p.copy()
+        p[rows] = np.where(total[context] >= LEAST_COUNT, (own + SMOOTHING * above) / (total[context] + SMOOTHING), above)
+        levels.append((rows, context, (total >= LEAST_COUNT) & (told >= LEAST_DIVERGENCE), p))
+    scored = np.zeros(len(code), bool)
+    for rows, context, kept, p in reversed(levels):
+        here = (kept | (np.bincount(context, scored[rows]) > 0))[context]
+        score[rows] = np.where(here & ~scored[rows], p[rows], score[rows])
+        scored[rows] |= here
+    return np.log10(score)
+
+
+def score_grams(texts: DataFrame, counts: DataFrame, common: np.ndarray) -> DataFrame:
+    """(gram, uses, score): every n-gram of the texts, how often the ``scored`` ones use it
+    and its log10 probability by the ``learned`` ones."""
+    kept = F.col("gram").bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
+    table = counts.where(F.col("gram").isNotNull()).groupBy(kept.alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    short, short_n = table["gram"].to_numpy(), table["n"].to_numpy()
+
+    def score(batches):
+        held = pa.Table.from_batches(batches, pa.schema([("gram", pa.int64()), ("n", pa.int64()), ("uses", pa.int64())]))
+        code = held["gram"].to_numpy()
+        scores = gram_scores(code, held["n"].to_numpy(), short, short_n)
+        yield pa.RecordBatch.from_arrays([pa.array(code), held["uses"].combine_chunks(), pa.array(scores)], ["gram", "uses", "score"])
+
+    counted = corpus_counts(texts, common).where(F.col("gram").isNotNull())
+    found = counted.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+    context = F.shiftright("gram", 8).bitwiseAND((1 << 8 * SHORT) - 1)
+    return found.repartition(context).mapInArrow(score, "gram bigint, uses bigint, score double")
+
+
+def common_grams(scored: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest n-grams, ``most`` at the most, and their scores; of those that share
+    a slot, only the commonest."""
+    step = F.floor(8 * F.log2("uses"))
+    left, least = most, None
+    for r in sorted(scored.where("uses > 0").groupBy(step.alias("step")).count().collect(), reverse=True):
+        left -= r["count"]
+        if left < 0:
+            break
+        least = r["step"]
+    if least is None:
+        return np.zeros(0, np.int64), np.zeros(0, np.float32)
+    table = scored.where((F.col("uses") > 0) & (step >= least)).toArrow()
+    order = np.argsort(-table["uses"].to_numpy())
+    code = table["gram"].to_numpy()[order]
+    first = np.unique(_slot(code), return_index=True)[1]
+    return code[first], table["score"].to_numpy()[order][first].astype(np.float32)
 
 
 def score_texts(
-    documents: DataFrame, training: DataFrame, common_words: int = COMMON_WORDS, key: str = "doc_id", text: str = "text"
+    documents: DataFrame, training: DataFrame | Column, common_words: int = COMMON_WORDS,
+    most_grams: int = COMMON_GRAMS, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Score every document with a tree and a word table learned from ``training``.
+    """Score every document with a tree and a word table learned from ``training``: other
+    documents, or a condition that picks some of ``documents``, which are then read once.
 
     Returns the key, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (log10 probability by add-one word
     frequencies) and ``score`` (by the suffix tree).  A NULL text is an empty one.
     Repeated rows are scored one by one.
     """
-    counts = corpus_counts(training, text).checkpoint()
+    if isinstance(training, Column):
+        texts = documents.select(text_bytes(text).alias("text"), F.coalesce(training, F.lit(False)).alias("learned"), F.lit(True).alias("scored"))
+    else:
+        texts = documents.select(text_bytes(text).alias("text"), F.lit(False).alias("learned"), F.lit(True).alias("scored")).unionAll(
+            training.select(text_bytes(text), F.lit(True), F.lit(False))
+        )
+    counts = corpus_counts(texts.where("learned")).groupBy("word", "gram").agg(F.sum("n").alias("n")).checkpoint()
     vocabulary = counts.where(F.col("word").isNotNull()).select("word", F.col("n").alias("seen"))
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.lit(1))).first()
-    tree = grow_tree(training, counts, text)
+    contexts = common_contexts(counts)
+    scored = score_grams(texts, counts, contexts).checkpoint()
+    shipped_codes, shipped_scores = common_grams(scored, most_grams)
     common = {bytes(w): n for w, n in vocabulary.orderBy(F.desc("seen"), "word").limit(common_words).collect()}
     logs = {w: float(np.log10(n + 1)) for w, n in common.items()}
-    names = ["row", "key", "word", "times", "known", "told", "score"]
+    names = ["row", "key", "word", "gram", "times", "known", "told", "score"]
 
-    def record(row, key, word, times, known, told, score) -> pa.RecordBatch:
-        columns = zip((row, key, word, times, known, told, score), (
-            pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()))
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], names)
+    def record(row, key, word, gram, times, known, told, score) -> pa.RecordBatch:
+        columns = zip((row, key, word, gram, times, known, told, score), (
+            pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()))
+        return pa.RecordBatch.from_arrays([c.cast(t) if isinstance(c, pa.Array) else pa.array(c, t) for c, t in columns], names)
 
     def score(batches):
+        codes, scores = np.full(1 << SLOT_BITS, -1, np.int64), np.zeros(1 << SLOT_BITS, np.float32)
+        codes[_slot(shipped_codes)], scores[_slot(shipped_codes)] = shipped_codes, shipped_scores
         for batch in batches:
             for a in range(0, len(batch), 500):
                 part = batch.slice(a, 500)
@@ -279,21 +296,34 @@ def score_texts(
                         word += rare.keys()
                         times += rare.values()
                 # A document's own row carries a word that cannot occur, spread over all partitions.
-                yield record(rows, keys, [b" %d" % r for r in rows], sizes, known, told, tree_scores(lines, tree))
+                code = grams(lines, contexts)
+                slot = _slot(code)
+                shipped = codes[slot] == code
+                by_text = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
+                own = np.bincount(by_text, np.where(shipped, scores[slot], 0), len(lines))
+                yield record(rows, keys, [b" %d" % r for r in rows], [None] * len(rows), sizes, known, told, own)
                 if row:
                     none = [None] * len(row)
-                    yield record(row, none, word, times, none, none, none)
+                    yield record(row, none, word, none, times, none, none, none)
+                rest = np.flatnonzero(~shipped)
+                for b in range(0, len(rest), BLOCK):
+                    some = rest[b : b + BLOCK]
+                    none = pa.nulls(len(some))
+                    yield record(np.array(rows)[by_text[some]], none, none, code[some], np.ones(len(some), np.int64), none, none, none)
 
     told = documents.select(
         F.monotonically_increasing_id().alias("row"), F.col(key).cast("bigint").alias("key"), text_bytes(text).alias("text")
-    ).mapInArrow(score, "row bigint, key bigint, word binary, times bigint, known bigint, told double, score double")
-    rare = F.col("score").isNull()
-    met = told.join(vocabulary, "word", "left").groupBy("row").agg(
+    ).mapInArrow(score, "row bigint, key bigint, word binary, gram bigint, times bigint, known bigint, told double, score double")
+    model = vocabulary.select(F.lit(None).cast("bigint").alias("__gram"), F.col("word").alias("__word"), "seen", F.lit(None).cast("double").alias("cost"))
+    model = model.unionAll(scored.where("uses > 0").select("gram", F.lit(None).cast("binary"), F.lit(None).cast("bigint"), "score"))
+    own, gram = F.col("known").isNotNull(), F.col("gram").isNotNull()
+    rare = ~own & ~gram
+    met = told.join(model, F.col("gram").eqNullSafe(F.col("__gram")) & F.col("word").eqNullSafe(F.col("__word")), "left").groupBy("row").agg(
         F.max("key").alias(key),
-        F.max(F.when(~rare, F.col("times"))).alias("n_tokens"),
+        F.max(F.when(own, F.col("times"))).alias("n_tokens"),
         F.sum(F.when(rare & F.col("seen").isNotNull(), F.col("times")).otherwise(F.coalesce("known", F.lit(0)))).alias("n_known"),
         F.sum(F.when(rare, F.col("times") * F.log10(F.coalesce("seen", F.lit(0)) + 1)).otherwise(F.col("told"))).alias("told"),
-        F.max("score").alias("score"),
+        F.sum(F.when(gram, F.col("cost")).otherwise(F.col("score"))).alias("score"),
     )
     floor = float(np.log10(tokens + distinct + 1))
     return met.select(
