@@ -244,3 +244,15 @@ def test_main_text(spark):
     got = {r.page_id: r.main_text for r in wrapper.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
     assert [got[i] for i in range(8)] == [f"Title {i}\n\nFirst {i} line\n\nSecond {i}" for i in range(8)]
     assert (got[90], got[91], got[92]) == ("alone <", "", "")
+
+
+def test_templates_are_counted_over_all_pages(spark):
+    # Made-up pages: a notice on 4 of 5 pages, and a paragraph that a third of a host's pages share.
+    rows = [
+        (100 * h + i, f"http://h{h}.test/{i}", f"<div><p>{'Our notice' if i % 5 else 'None today'}</p><p>{'Shared' if i % 3 == 0 else f'Own {i}'}</p><p>Text {i}</p></div>")
+        for h in range(25) for i in range(30)
+    ]
+    for r in wrapper.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect():
+        i = r.page_id % 100
+        want = [*([] if i % 5 else ["None today"]), "Shared" if i % 3 == 0 else f"Own {i}", f"Text {i}"]
+        assert r.main_text.split("\n\n") == want

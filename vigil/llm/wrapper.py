@@ -1,29 +1,27 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from one template.  A few of them are aligned by simple
-tree matching: a node whose text is the same on most pages belongs to the
-template, one whose text varies is a slot.  The slots outside menus, sidebars,
-adverts and the like hold the content.
+Pages of one host come from one template.  A slot is a block's place in the tree
+of elements.  A text that stands in the same slot on most of a host's pages belongs
+to the template.  The other texts outside menus, sidebars, adverts and the like are
+the content.
 
-Templates are learned per host from a bounded number of pages and joined to
-all pages, each of which is then read on its own.
+Texts are counted over all pages of a host.  The templates are joined to the pages,
+each of which is then read on its own.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Pages a host's template is learned from.
-PAGES = 10
-
-#: Fewest pages, and their share, on which a node's text must agree to be template.
+#: Fewest pages, and their share, on which a slot's text must agree to be template.
 AGREEING, AGREEING_SHARE = 4, 0.7
 
 TAG = re.compile(
@@ -123,55 +121,24 @@ def parse(html: str) -> Node:
     return top
 
 
-def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: size of the largest order-keeping match of two trees whose
-    roots agree, and the matched leaves."""
-    if a.label != b.label:
-        return 0, []
-    if not a.children or not b.children:
-        return 1, [(a, b)] if a.text and b.text else []
-    above = [(0, None)] * (len(b.children) + 1)
-    for x in a.children:
-        row = [(0, None)]
-        for j, y in enumerate(b.children):
-            size, pairs = match(x, y)
-            # Of equal matches the one with equal text is right.
-            size += size and x.text == y.text
-            through = (above[j][0] + size, (above[j][1], pairs))
-            row.append(max(through if size else row[-1], above[j + 1], row[-1], key=lambda r: r[0]))
-        above = row
-    pairs, link = [], above[-1][1]
-    while link:
-        link, own = link
-        pairs += own
-    return above[-1][0] + 1, pairs
-
-
-def induce(pages: list[str]) -> list[str]:
-    """Texts of the template: leaves that read the same on most of the aligned pages.
-    Pages with equal text are one page, so copies of an article are no template."""
-    trees = {tuple(blocks(t, set())): t for t in map(parse, pages)}
-    first, *others = trees.values() if trees else [Node("page")]
-    same = Counter(id(x) for t in others for x, y in match(first, t)[1] if x.text == y.text)
-    least = max(AGREEING, AGREEING_SHARE * len(trees))
-    texts, waiting = [], [first]
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+def leaves(tree: Node) -> Iterator[tuple[Node, int]]:
+    """Blocks of text in page order, each with a hash of its slot and text."""
+    waiting = [(tree, "")]
     while waiting:
-        node = waiting.pop()
-        waiting += node.children
-        if node.text and same[id(node)] + 1 >= least:
-            texts.append(node.text)
-    return sorted(set(texts))
+        node, above = waiting.pop()
+        slot = f"{above}>{node.label}"
+        waiting += [(child, slot) for child in node.children[::-1]]
+        if node.text:
+            yield node, _hash(f"{slot}\n{node.text}")
 
 
-def blocks(tree: Node, template: set[str]) -> list[str]:
+def blocks(tree: Node, template: set[int]) -> list[str]:
     """Texts of the content slots in page order."""
-    found, waiting = [], [tree]
-    while waiting:
-        node = waiting.pop()
-        waiting += node.children[::-1]
-        if node.text and not node.aside and node.text not in template:
-            found.append(node.text)
-    return found
+    return [node.text for node, told in leaves(tree) if not node.aside and told not in template]
 
 
 def host_of(url: Column) -> Column:
@@ -179,24 +146,26 @@ def host_of(url: Column) -> Column:
 
 
 def main_text(
-    pages: DataFrame, sample: int = PAGES, key: str = "page_id", url: str = "url", html: str = "html", into: str = "main_text"
+    pages: DataFrame, url: str = "url", html: str = "html", into: str = "main_text"
 ) -> DataFrame:
     """Every page with its main text as column ``into``: blocks joined by an empty line.
 
     A NULL or empty page has an empty text.  Pages without a host share one
     template.  A host with fewer than four different pages has no template text;
-    its pages are read by their elements alone.
+    its pages are read by their elements alone.  Pages of a host with equal content
+    count as one page, so copies of an article are no template.
     """
-    hosts = pages.select(
-        host_of(F.col(url)).alias("__host"), F.col(html).alias("html"), F.xxhash64(key, html).alias("turn")
-    ).where(F.col("html") != "")
-    turns = Window.partitionBy("__host").orderBy("turn")
-    chosen = hosts.withColumn("n", F.row_number().over(turns)).where(F.col("n") <= sample)
-    learned = chosen.groupBy("__host").agg(F.collect_list("html").alias("pages"))
-
-    @F.arrow_udf("array<string>")
-    def learn(groups: pa.Array) -> pa.Array:
-        return pa.array([induce(g.as_py()) for g in groups], pa.list_(pa.string()))
+    kind = pa.struct([("content", pa.int64()), ("slots", pa.list_(pa.int64()))])
+
+    @F.arrow_udf("content bigint, slots array<bigint>")
+    def learn(texts: pa.Array) -> pa.Array:
+        out = []
+        for t in texts:
+            tree = parse(t.as_py())
+            # Only blocks that would else be content need a template.
+            found = {told for node, told in leaves(tree) if not node.aside}
+            out.append({"content": _hash("\n".join(blocks(tree, set()))), "slots": sorted(found)})
+        return pa.array(out, kind)
 
     @F.arrow_udf("string")
     def extract(texts: pa.Array, templates: pa.Array) -> pa.Array:
@@ -204,7 +173,17 @@ def main_text(
             ["\n\n".join(blocks(parse(t.as_py() or ""), set(s.as_py() or ()))) for t, s in zip(texts, templates)], pa.string()
         )
 
-    templates = learned.select("__host", learn("pages").alias("__template")).where(F.size("__template") > 0)
+    read = pages.where(F.col(html) != "").select(host_of(F.col(url)).alias("__host"), learn(F.col(html)).alias("page"))
+    different = read.groupBy("__host", "page.content").agg(F.min("page.slots").alias("slots"))
+    # The slot NULL counts the host's pages.
+    counts = different.select(
+        "__host", F.explode(F.concat("slots", F.array(F.lit(None).cast("bigint")))).alias("slot")
+    ).groupBy("__host", "slot").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= AGREEING)
+    of_host = F.max(F.when(F.col("slot").isNull(), F.col("n"))).over(Window.partitionBy("__host"))
+    templates = (
+        counts.withColumn("pages", of_host).where(F.col("slot").isNotNull() & (F.col("n") >= AGREEING_SHARE * F.col("pages")))
+        .groupBy("__host").agg(F.collect_list("slot").alias("__template"))
+    )
     joined = pages.withColumn("__own_host", host_of(F.col(url))).join(
         templates, F.col("__own_host") == F.col("__host"), "left"
     )
