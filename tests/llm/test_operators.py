@@ -256,3 +256,8 @@ def test_templates_are_counted_over_all_pages(spark):
         i = r.page_id % 100
         want = [*([] if i % 5 else ["None today"]), "Shared" if i % 3 == 0 else f"Own {i}", f"Text {i}"]
         assert r.main_text.split("\n\n") == want
+
+
+def test_every_trusted_document_counts(spark):
+    texts = spark.range(10_500).select(F.col("id").alias("doc_id"), F.concat(F.lit("word "), F.col("id")).alias("text"))
+    assert target_ratio.ratio_weights(texts, texts) == [0.0] * target_ratio.BUCKETS

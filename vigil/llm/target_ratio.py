@@ -44,23 +44,19 @@ def _bigrams(hashes: Column) -> Column:
     return F.zip_with(hashes, following, lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(BUCKETS)).cast("int"))
 
 
-def ratio_weights(
-    documents: DataFrame, trusted: DataFrame, most_trusted: int = 10_000, text: str = "text", key: str = "doc_id"
-) -> list[float]:
+def ratio_weights(documents: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id") -> list[float]:
     """Log ratio of every bucket's share in trusted and in all documents.
 
-    ``trusted`` holds keys of trusted documents, of which at most
-    ``most_trusted`` are used, in the order of a hash; so few are broadcast.
-    The raw counts cover every document.  Every bucket starts at one, so no
+    ``trusted`` holds the keys of all trusted documents.  Every bucket starts at one, so no
     ratio is infinite.  One row a bucket reaches the driver.
     """
     keys = (
         trusted.select(F.col(key).alias("__key")).where(F.col("__key").isNotNull()).distinct()
-        .orderBy(F.xxhash64("__key"), "__key").limit(most_trusted).withColumn("trusted", F.lit(1))
+        .withColumn("trusted", F.lit(1))
     )
     counts = (
         documents.select(F.col(key).alias("__key"), F.col(text).alias("text"))
-        .join(F.broadcast(keys), "__key", "left")
+        .join(keys, "__key", "left")
         .select("trusted", F.explode(_bigrams(word_hashes(F.col("text")))).alias("bucket"))
         .groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count("trusted").alias("good")).collect()
     )
