@@ -7,23 +7,29 @@ the fold it is measured on.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.centroids import cluster_vectors
 from vigil.llm.fingerprints import near_duplicates
 from vigil.llm.language import fit_languages, identify, language_sample
 from vigil.llm.leakage import leaks
 from vigil.llm.line_quality import LineModel, fit_lines, quality
+from vigil.llm.novelty import find_secrets
 from vigil.llm.pieces import round_trip
 from vigil.llm.repeats import without_repeats
 from vigil.llm.rows import fold, labelled_sample
 from vigil.llm.suffix_tree import score_texts
 from vigil.llm.target_ratio import quality_rules, ratio_weights
 from vigil.llm.toxicity import fit_toxicity, toxicity
+from vigil.llm.turns import repair_report, repaired_turns
 from vigil.llm.wrapper import main_text
+from vigil.session import stored
 
 #: Score from which a document counts as having the label.
 CUTOFF = 0.7
@@ -134,3 +140,63 @@ def language_job(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), identify(F.col("text"), model).alias("found")
     )
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def secrets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the known shapes and the places of all."""
+    found = find_secrets(read(spark, folder, "documents"))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    shapes = ("assign", "access", "hex")
+    counts = [F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in shapes]
+    return found.select("doc_id", *counts, digest(places(of(*shapes))).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def transcript_digests(turns: DataFrame) -> DataFrame:
+    """SHA-256 of every repaired conversation's ``role:text`` lines.  A conversation's turns
+    must come together and in order, as they do from ``repaired_turns``."""
+    key = turns.schema["conv_id"].dataType.simpleString()
+
+    def hashed(batches):
+        own, told = None, None
+        for batch in batches:
+            done = []
+            for conversation, at, role, text in zip(*(column.to_pylist() for column in batch.columns)):
+                if at == 0:
+                    done += [] if told is None else [(own, told.hexdigest())]
+                    own, told = conversation, hashlib.sha256()
+                told.update(f"{chr(10) if at else ''}{role}:{text}".encode())
+            yield rows(done, batch.column(0).type)
+        if told is not None:
+            yield rows([(own, told.hexdigest())], batch.column(0).type)
+
+    def rows(done: list, kind: pa.DataType) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([d[0] for d in done], kind), pa.array([d[1] for d in done], pa.string())], ["conv_id", "sha256"])
+
+    return turns.select("conv_id", "at", "role", "text").mapInArrow(hashed, f"conv_id {key}, sha256 string")
+
+
+def repaired_conversations(conversations: DataFrame) -> DataFrame:
+    """Faults of every conversation, its cheapest repair and a digest of the repaired text."""
+    reports = stored(repair_report(conversations))
+    digests = transcript_digests(repaired_turns(conversations, reports)).withColumnRenamed("conv_id", "__conv_id")
+    return reports.join(digests, F.col("conv_id").eqNullSafe(F.col("__conv_id")), "left").drop("__conv_id").withColumn(
+        "repaired_sha256", F.coalesce("sha256", digest(F.lit("")))
+    ).drop("sha256")
+
+
+def vector_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, by five rounds of k-means from 40 seeds."""
+    order = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    rows, centroids, inertia = cluster_vectors(read(spark, folder, "embeddings"), seeds=40, rounds=5, order=order)
+    clusters = spark.createDataFrame(
+        [(i, told, sum(inertia), ",".join(map(str, c))) for i, (c, told) in enumerate(zip(centroids, inertia))],
+        "cluster int, cluster_inertia bigint, inertia bigint, centroid string",
+    )
+    told = clusters.withColumn("centroid_sha256", digest(F.col("centroid"))).drop("centroid")
+    return rows.join(F.broadcast(told), "cluster").select("vec_id", "cluster", "distance", *told.columns[1:])
