@@ -4,9 +4,9 @@ on the sf0.01 tables and on the odd tables."""
 import pytest
 
 from tests.compare import assert_same, duck
-from vigil.plans import cleaning, logs, profiling, reporting, validation
+from vigil.plans import cleaning, logs, profiling, reporting, rules, validation, versions
 
-MODULES = [validation, cleaning, reporting, logs, profiling]
+MODULES = [validation, cleaning, reporting, logs, profiling, rules, versions]
 
 
 def pairs():

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.functions.conditions import operator_name
 from vigil.functions.text import list_literal_entries
 from vigil.operators.sizing import broadcast_within
 
@@ -48,8 +49,13 @@ def rule_catalog(check_rules: DataFrame, lov_rules: DataFrame) -> DataFrame:
     ``active`` means active; inactive rules stay in the catalog.  List rules
     get their values as an array.
     """
+    return validator_catalog(check_rules).unionByName(_cleaner_catalog(lov_rules))
+
+
+def validator_catalog(check_rules: DataFrame) -> DataFrame:
+    """The catalog's function rules alone."""
     v_order = F.struct("created_date", "function_name")
-    validator = (
+    return (
         check_rules.groupBy("rule_code")
         .agg(F.max_by(F.struct(*check_rules.columns), v_order).alias("r"))
         .select("r.*")
@@ -70,9 +76,14 @@ def rule_catalog(check_rules: DataFrame, lov_rules: DataFrame) -> DataFrame:
             F.col("created_date").alias("created_at"),
             _null("timestamp_ntz").alias("updated_at"),
         )
+        .select(*CATALOG_COLUMNS)
     )
+
+
+def _cleaner_catalog(lov_rules: DataFrame) -> DataFrame:
+    """The catalog's declarative rules alone."""
     c_order = F.struct("version", "update_date")
-    cleaner = (
+    return (
         lov_rules.groupBy("code")
         .agg(F.max_by(F.struct(*lov_rules.columns), c_order).alias("r"))
         .select("r.*")
@@ -95,8 +106,8 @@ def rule_catalog(check_rules: DataFrame, lov_rules: DataFrame) -> DataFrame:
             F.col("creation_date").alias("created_at"),
             F.col("update_date").alias("updated_at"),
         )
+        .select(*CATALOG_COLUMNS)
     )
-    return validator.unionByName(cleaner).select(*CATALOG_COLUMNS)
 
 
 def current_tag_values(column_tags: DataFrame) -> DataFrame:
@@ -207,6 +218,65 @@ def rule_coverage(bindings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+#: Starts of a stored type's name, by what the type holds.
+TYPE_FAMILIES = {"TEXT": ("VARCHAR", "STRING", "TEXT"), "NUMBER": ("NUMBER", "INT", "FLOAT"), "DATE": ("DATE", "TIMESTAMP")}
+
+
+def stale_bindings(resolved: DataFrame, schema_columns: DataFrame) -> DataFrame:
+    """Bindings that no longer fit the live schema, with the reason.
+
+    ``COLUMN_MISSING``: the newest definition of the column is dropped, or there is
+    none.  ``TYPE_MISMATCH``: the rule needs text, a number or a date and the column
+    holds something else.  A binding without a rule needs nothing.
+    """
+    place = ["object_database", "object_schema", "object_name", "column_name"]
+    live = (
+        schema_columns.groupBy(*[F.upper(c).alias(c) for c in place])
+        .agg(F.max_by(F.struct("dropped_at", "data_type"), F.struct("added_at", "column_def_id")).alias("live"))
+    )
+    own = F.lit(None).cast("string")
+    for family, starts in TYPE_FAMILIES.items():
+        own = F.when(F.upper("live.data_type").rlike(f"^({'|'.join(starts)})"), family).otherwise(own)
+    needed = (
+        F.when(F.col("function_name").isNotNull(), F.when(F.col("function_name") == "MAX_ONE_YEAR_OLD", "DATE").otherwise("TEXT"))
+        .when(F.col("value_type") == "STRING", "TEXT").when(F.col("value_type") == "NUMBER", "NUMBER")
+    )
+    missing = F.col("live").isNull() | F.col("live.dropped_at").isNotNull()
+    reason = F.when(missing, "COLUMN_MISSING").when(needed.isNotNull() & ~needed.eqNullSafe(own), "TYPE_MISMATCH")
+    return (
+        resolved.join(broadcast_within(live), place, "left").withColumn("reason", reason).where("reason is not null")
+        .select(
+            "object_name", "column_name", "tag_schema", "tag_name", "rule_code", "reason",
+            F.when(F.col("reason") == "TYPE_MISMATCH", F.col("live.data_type")).alias("data_type"),
+        )
+    )
+
+
+def rule_version_usage(results: DataFrame, check_rules: DataFrame) -> DataFrame:
+    """Every run with every rule code: the rule's version at the run's start and its verdicts.
+
+    Each distinct ``created_date`` of a code starts a version, numbered by time.  The
+    verdicts are counted in one pass; after that there is one row a run.
+    """
+    dated = check_rules.groupBy("rule_code", "created_date").agg(F.max("function_name").alias("function_name"))
+    versions = dated.groupBy("rule_code").agg(F.sort_array(F.collect_list(F.struct("created_date", "function_name"))).alias("versions"))
+    used = results.groupBy("validation_id", "rule_code").agg(F.count(F.lit(1)).alias("n"), F.min("validation_timestamp").alias("at"))
+    runs = used.groupBy("validation_id").agg(
+        F.min("at").alias("run_started_at"), F.map_from_entries(F.collect_list(F.struct("rule_code", "n"))).alias("counts")
+    )
+    codes = check_rules.select("rule_code").union(results.select("rule_code")).agg(F.collect_set("rule_code")).scalar()
+    current = F.filter(F.coalesce("versions", F.array()), lambda v: v["created_date"] <= F.col("run_started_at"))
+    last = F.try_element_at(current, F.lit(-1))
+    return (
+        runs.withColumn("rule_code", F.explode(codes)).join(broadcast_within(versions), "rule_code", "left")
+        .select(
+            "rule_code", "validation_id", "run_started_at", F.nullif(F.size(current), F.lit(0)).cast("bigint").alias("rule_version"),
+            last["created_date"].alias("version_created_at"), last["function_name"].alias("function_name"),
+            F.coalesce(F.try_element_at("counts", F.col("rule_code")), F.lit(0)).alias("verdicts"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class Check:
     """One resolved check: a binding of an active rule to a column."""
@@ -276,7 +346,8 @@ def collect_checks(
 
 
 def checks_frame(spark, checks: list[Check]) -> DataFrame:
-    """The resolved checks as a small DataFrame (for broadcast joins)."""
+    """The resolved checks as a small DataFrame (for broadcast joins).  Only the values
+    that a check allows are listed, so a rule with another operator than ``IN`` has none."""
     schema = T.StructType(
         [
             T.StructField("table_name", T.StringType()),
@@ -289,7 +360,7 @@ def checks_frame(spark, checks: list[Check]) -> DataFrame:
     )
     rows = [
         (c.object_name, c.column_name, c.rule_code, c.value_type,
-         list(c.allowed_values) if c.allowed_values is not None else None, c.threshold)
+         list(c.allowed_values) if c.allowed_values is not None and operator_name(c.operator) == "IN" else None, c.threshold)
         for c in checks
     ]
     return spark.createDataFrame(rows, schema)

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigil.functions.similarity import similarity_score
 from vigil.session import stored
@@ -161,24 +162,10 @@ def _probes(
 HOT_GROUP_PAIRS = 10_000
 
 
-def fuzzy_duplicates(
-    people: DataFrame, key: str, block: list[str], first: str, last: str, threshold: int = 90,
-    hot_pairs: int = HOT_GROUP_PAIRS,
-) -> DataFrame:
-    """Pairs of keys a < b in the same block whose first and last names both
-    score at least ``threshold`` (trimmed, lower-cased; two empty names score
-    100).  Returns sk_a, sk_b, first_score, last_score.
-
-    Rows with identical normalised names in a block pair up by an equi-join
-    (every such pair qualifies with 100 and 100).  Distinct names are paired
-    from distinct (block, first, last) tuples: every qualifying pair shares a
-    first-name key (a segment of one first name found in the other).  A key
-    group whose pair count stays within ``hot_pairs`` pairs its members
-    directly.  In a hot group (a common first name in a large block) the
-    members must also share a last-name key, the same segment test on the
-    last names, so a common first name never pairs with every last name.
-    Both paths are exact; the scores decide.
-    """
+def _similar_names(
+    people: DataFrame, key: str, block: list[str], first: str, last: str, threshold: int, hot_pairs: int
+) -> tuple[DataFrame, DataFrame]:
+    """Normalised people (k, block, fn, ln), and pairs of distinct names a < b of a block that pass."""
     rows = people.where(F.col(first).isNotNull() & F.col(last).isNotNull())
     for b in block:
         rows = rows.where(F.col(b).isNotNull())
@@ -231,6 +218,28 @@ def fuzzy_duplicates(
         similarity_score(F.col("a.fn"), F.col("b.fn"), empty_pair=100).alias("first_score"),
         similarity_score(F.col("a.ln"), F.col("b.ln"), empty_pair=100).alias("last_score"),
     ).where((F.col("first_score") >= threshold) & (F.col("last_score") >= threshold))
+    return norm, scored
+
+
+def fuzzy_duplicates(
+    people: DataFrame, key: str, block: list[str], first: str, last: str, threshold: int = 90,
+    hot_pairs: int = HOT_GROUP_PAIRS,
+) -> DataFrame:
+    """Pairs of keys a < b in the same block whose first and last names both
+    score at least ``threshold`` (trimmed, lower-cased; two empty names score
+    100).  Returns sk_a, sk_b, first_score, last_score.
+
+    Rows with identical normalised names in a block pair up by an equi-join
+    (every such pair qualifies with 100 and 100).  Distinct names are paired
+    from distinct (block, first, last) tuples: every qualifying pair shares a
+    first-name key (a segment of one first name found in the other).  A key
+    group whose pair count stays within ``hot_pairs`` pairs its members
+    directly.  In a hot group (a common first name in a large block) the
+    members must also share a last-name key, the same segment test on the
+    last names, so a common first name never pairs with every last name.
+    Both paths are exact; the scores decide.
+    """
+    norm, scored = _similar_names(people, key, block, first, last, threshold, hot_pairs)
     side_a = norm.select(*block, F.struct("fn", "ln").alias("a"), F.col("k").alias("k_a"))
     side_b = norm.select(*block, F.struct("fn", "ln").alias("b"), F.col("k").alias("k_b"))
     across = scored.join(side_a, [*block, "a"]).join(side_b, [*block, "b"]).select(
@@ -244,3 +253,53 @@ def fuzzy_duplicates(
                 F.lit(100).alias("first_score"), F.lit(100).alias("last_score"))
     )
     return across.unionByName(same)
+
+
+def duplicate_groups(
+    people: DataFrame, key: str, block: list[str], first: str, last: str, threshold: int = 90,
+    hot_pairs: int = HOT_GROUP_PAIRS,
+) -> DataFrame:
+    """Groups that the pairs of ``fuzzy_duplicates`` link, directly or through others.
+
+    Returns (node, label): every key that has a partner, with the smallest key of its
+    group.  People with the same names are linked through one of them, so the links
+    grow with the people and not with the pairs.
+    """
+    norm, scored = _similar_names(people, key, block, first, last, threshold, hot_pairs)
+    names = stored(norm.groupBy(*block, F.struct("fn", "ln").alias("name")).agg(F.min("k").alias("one"), F.count(F.lit(1)).alias("n")))
+    same = (
+        norm.select(*block, F.struct("fn", "ln").alias("name"), F.col("k").alias("node"))
+        .join(names.where("n > 1"), [*block, "name"]).select("node", F.col("one").alias("contact"))
+    )
+    one = names.select(*block, "name", "one")
+    across = (
+        scored.select(*block, "a", "b")
+        .join(one.withColumnsRenamed({"name": "a", "one": "one_a"}), [*block, "a"])
+        .join(one.withColumnsRenamed({"name": "b", "one": "one_b"}), [*block, "b"])
+        .select("one_a", "one_b")
+    )
+    links = across.select(F.col("one_a").alias("node"), F.col("one_a").alias("contact")).union(across.select("one_b", "one_a"))
+    return connected_components(same.union(links).distinct())
+
+
+def merge_groups(records: DataFrame, groups: DataFrame, key: str, version: str) -> tuple[DataFrame, DataFrame]:
+    """One surviving record per group, and the map from every key to its survivor.
+
+    ``groups`` holds (node, label); a record in no group stands alone.  Each column takes
+    the value of the member with the greatest ``version`` among those that have one, ties
+    to the smallest key; NULL, empty and blank text are no value.  The merged rows hold
+    ``surviving_key``, ``n_members``, the columns and ``last_version``.  Groups are merged
+    by partial aggregates, so a large one costs a row a task.
+    """
+    joined = records.join(groups, records[key] == groups["node"], "left").withColumn("surviving_key", F.coalesce("label", key))
+
+    def best(field: T.StructField) -> Column:
+        c = F.col(field.name)
+        known = c.isNotNull() & (F.trim(c) != "") if isinstance(field.dataType, T.StringType) else c.isNotNull()
+        return F.max_by(c, F.when(known, F.struct(F.col(version), -F.col(key)))).alias(field.name)
+
+    merged = joined.groupBy("surviving_key").agg(
+        F.count(F.lit(1)).alias("n_members"), *[best(f) for f in records.schema if f.name not in (key, version)],
+        F.max(version).alias("last_version"),
+    )
+    return merged, joined.select(key, "surviving_key")

@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 
 from vigil.functions import checks as chk
 from vigil.operators.catalog import Check
-from vigil.operators.repair import clean_lov
 
 #: White space removed by ``strip_blanks``: space, tab, line feed, carriage return.
 STRIP_CHARS = " \t\n\r"
@@ -92,11 +91,12 @@ def dedup_by_key(df: DataFrame, key: list[str], order_by: str) -> DataFrame:
     return dedup_with_counts(df, key, order_by).drop("__rows")
 
 
-def dedup_with_counts(df: DataFrame, key: list[str], order_by: str) -> DataFrame:
-    """As ``dedup_by_key``, plus ``__rows``: how many input rows the key had."""
+def dedup_with_counts(df: DataFrame, key: list[str], order_by: str | None) -> DataFrame:
+    """As ``dedup_by_key``, plus ``__rows``: how many input rows the key had.
+    Without ``order_by`` the greatest row by all other columns stays."""
     others = [c for c in df.columns if c not in key]
     kept = df.groupBy(*key).agg(
-        F.max_by(F.struct(*others), F.col(order_by)).alias("__row"), F.count(F.lit(1)).alias("__rows")
+        F.max_by(F.struct(*others), F.col(order_by) if order_by else F.struct(*others)).alias("__row"), F.count(F.lit(1)).alias("__rows")
     )
     return kept.select(*key, *[F.col(f"__row.{c}").alias(c) for c in others], "__rows").select(*df.columns, "__rows")
 
@@ -215,14 +215,6 @@ class StageResult:
 Stage = Callable[[DataFrame], StageResult]
 
 
-def lov_stage(table_name: str, key: str, checks: list[Check], with_changes: bool = False) -> Stage:
-    def run(df: DataFrame) -> StageResult:
-        res = clean_lov(df, table_name, key, checks, with_changes=with_changes)
-        return StageResult(res.cleaned, res.report.select(F.lit("LOV").alias("stage"), "*"))
-
-    return run
-
-
 def transform_stage(table_name: str, transforms: list[Transform]) -> Stage:
     def run(df: DataFrame) -> StageResult:
         out, rep = transform_columns(df, transforms)
@@ -252,7 +244,7 @@ def pattern_stage(table_name: str, checks: list[Check]) -> Stage:
     return run
 
 
-def dedup_stage(table_name: str, key: list[str], order_by: str) -> Stage:
+def dedup_stage(table_name: str, key: list[str], order_by: str | None) -> Stage:
     def run(df: DataFrame) -> StageResult:
         counted = dedup_with_counts(df, key, order_by)
         rep = counted.agg(

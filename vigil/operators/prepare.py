@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +53,31 @@ def derive_mapped_column(df: DataFrame, src: str, dst: str, mapping: dict[str, s
     return df.withColumn(dst, F.try_element_at(m, F.col(src)))
 
 
-def patch_rows(df: DataFrame, where: Column, assignments: dict[str, Column]) -> DataFrame:
-    """Overwrite columns on rows matching ``where``; other rows stay."""
-    cond = F.coalesce(where, F.lit(False))
-    return df.withColumns({c: F.when(cond, v).otherwise(F.col(c)) for c, v in assignments.items()})
+@dataclass(frozen=True)
+class Correction:
+    """New values for the rows that meet a condition."""
+
+    name: str
+    where: Column
+    values: dict[str, Column]
+
+
+def patch_rows(df: DataFrame, corrections: list[Correction]) -> tuple[DataFrame, DataFrame]:
+    """Overwrite columns on matching rows, each correction on the result of those before.
+
+    A condition that is NULL is not met.  Other rows and columns stay, and new values
+    take the column's type.  Returns the rows and a report (correction, n_rows) of the
+    rows that each correction matched.
+    """
+    types = {f.name: f.dataType for f in df.schema}
+    out = df
+    for i, c in enumerate(corrections):
+        out = out.withColumn(f"__met{i}", F.coalesce(c.where, F.lit(False)))
+        out = out.withColumns({n: F.when(F.col(f"__met{i}"), v.cast(types[n])).otherwise(F.col(n)) for n, v in c.values.items()})
+    rows = [F.struct(F.lit(c.name).alias("correction"), F.count_if(f"__met{i}").alias("n_rows")) for i, c in enumerate(corrections)]
+    empty = F.array().cast("array<struct<correction:string,n_rows:bigint>>")
+    report = out.agg((F.array(*rows) if rows else empty).alias("told")).select(F.inline("told"))
+    return out.select(*df.columns), report
 
 
 def lookup_rows(df: DataFrame, column: str, values: list) -> DataFrame:

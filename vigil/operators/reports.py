@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.functions.ordered import millis_between
 from vigil.operators.sizing import broadcast_within
 from vigil.operators.validate import ERROR_RECORD_ID, validation_summary_of
 
@@ -354,3 +355,30 @@ def purge_before(df: DataFrame, ts_column: str, cutoff, extra: "F.Column | None"
     if extra is not None:
         expired = expired & extra
     return df.where(~F.coalesce(expired, F.lit(False)))
+
+
+def failure_episodes(results: DataFrame) -> DataFrame:
+    """Unbroken series of failed verdicts per record and check: opened, fixed, how long.
+
+    Verdicts are ordered by time, run and failures first; error rows and NULL verdicts
+    do not count, and copies count once.  A verdict's episode number is how often the
+    record had passed before, so an episode and the pass that ends it come together in
+    one aggregate.  Copies are dropped before rows are shuffled; what meets in one task
+    is one record's verdicts on one check.
+    """
+    record = [*CHECK_KEY, "record_id"]
+    told = results.where(F.col("is_valid").isNotNull() & (F.col("record_id") != ERROR_RECORD_ID)).distinct()
+    order = ["validation_timestamp", "validation_id", "is_valid"]
+    passes = F.count_if("is_valid").over(Window.partitionBy(*record).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    failed = ~F.col("is_valid")
+    first = F.min(F.when(failed, F.struct("validation_timestamp", "validation_id")))
+    return (
+        told.withColumn("episode", passes - F.col("is_valid").cast("int"))
+        .groupBy(*record, "episode")
+        .agg(first.alias("first"), F.count_if(failed).alias("n_failed"), F.min(F.when(F.col("is_valid"), F.col("validation_timestamp"))).alias("fixed_at"))
+        .where("n_failed > 0")
+        .select(
+            *record, F.col("first.validation_id").alias("opened_run"), F.col("first.validation_timestamp").alias("opened_at"),
+            "n_failed", "fixed_at", (millis_between("fixed_at", "first.validation_timestamp") / 3_600_000).alias("hours_open"),
+        )
+    )

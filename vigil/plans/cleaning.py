@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,6 +180,46 @@ def prepare_working_customer_job(spark: SparkSession, folder: str) -> DataFrame:
     return prep.snapshot_table(prep.with_missing_uuids(df), target).select(*df.columns)
 
 
+def customer_corrections() -> list[prep.Correction]:
+    """Known slips of the customer master and what to write instead."""
+    none = F.lit(None)
+    return [
+        prep.Correction("misspelt Miss", F.col("c_salutation") == "Mis", {"c_salutation": F.lit("Miss"), "cust_c_gender": F.lit("F")}),
+        prep.Correction("placeholder e-mail", F.col("c_email_address") == "noreply@example.com", {"c_email_address": none}),
+        prep.Correction("impossible birth month", ~F.col("c_birth_month").between(1, 12), {"c_birth_day": none, "c_birth_month": none}),
+        prep.Correction("blocked without e-mail", (F.col("status") == "blocked") & F.col("c_email_address").isNull(), {"status": F.lit("inactive")}),
+    ]
+
+
+PATCH_ROWS_SQL = """
+WITH fixed AS (
+  SELECT c_customer_sk, updated_at,
+    CASE WHEN c_salutation = 'Mis' THEN 'Miss' ELSE c_salutation END AS c_salutation,
+    CASE WHEN c_salutation = 'Mis' THEN 'F' ELSE cust_c_gender END AS cust_c_gender,
+    CASE WHEN c_email_address = 'noreply@example.com' THEN NULL ELSE c_email_address END AS c_email_address,
+    CASE WHEN c_birth_month < 1 OR c_birth_month > 12 THEN NULL ELSE c_birth_day END AS c_birth_day,
+    CASE WHEN c_birth_month < 1 OR c_birth_month > 12 THEN NULL ELSE c_birth_month END AS c_birth_month, status
+  FROM crm_customer)
+SELECT * REPLACE (CASE WHEN status = 'blocked' AND c_email_address IS NULL THEN 'inactive' ELSE status END AS status) FROM fixed"""
+
+
+def correct_rows(
+    spark: SparkSession, folder: str, table: str, corrections: list[prep.Correction]
+) -> tuple[DataFrame, DataFrame]:
+    """Apply corrections to the named table; the new snapshot and the matching rows per correction, both written."""
+    fixed, report = prep.patch_rows(_tables(spark, folder)(table), corrections)
+    base = cm.run_folder(spark, "correct_rows")
+    return _snapshot(spark, base, table.lower(), fixed), _snapshot(spark, base, "report", report)
+
+
+def patch_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows after the standard corrections."""
+    fixed, _ = correct_rows(spark, folder, cm.CUSTOMER, customer_corrections())
+    return fixed.select(
+        "c_customer_sk", "updated_at", "c_salutation", "cust_c_gender", "c_email_address", "c_birth_day", "c_birth_month", "status"
+    )
+
+
 LOOKUP_ROWS_SQL = """
 SELECT c_customer_sk, c_salutation, cust_c_gender, status, updated_at FROM crm_customer WHERE c_salutation = 'Dr.'"""
 
@@ -270,9 +311,12 @@ def apply_repairs_job(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("c_customer_sk", "uuid", "c_salutation", "updated_at", "cust_c_gender", "status")
 
 
-def cleaning_log_rows(spark: SparkSession, report_rows: list, checks: list[Check], start: dt.datetime, first_id: int = 1) -> DataFrame:
+def cleaning_log_rows(
+    spark: SparkSession, report_rows: list, checks: list[Check], start: dt.datetime, first_id: int = 1,
+    refused: list[tuple[Check, str]] = (),
+) -> DataFrame:
     """The cleaning log of one list-of-values run: a reset entry, then per
-    binding its statements and its staged-row count."""
+    binding its statements and its staged-row count, and the rules that could not run."""
     rows = [("clean_table_lov", "report table reset", None)]
     counts = {(r["column_name"], r["rule_code"]): r["nb_rows_cleaned"] for r in report_rows}
     for pos, c in enumerate(sorted(checks, key=lambda c: (c.column_name, c.rule_code)), start=1):
@@ -287,32 +331,56 @@ def cleaning_log_rows(spark: SparkSession, report_rows: list, checks: list[Check
              f"join repairs on value and write {c.column_name.lower()} into a new snapshot of {c.object_name.lower()}"),
             ("clean_lov_rule", "rows staged", str(counts.get((c.column_name, c.rule_code), 0))),
         ]
+    rows += [("clean_lov_rule", "rule refused", f"{c.rule_code} on {c.column_name.lower()}: {reason}") for c, reason in refused]
     logged = [(first_id + i, p, s, v, start + dt.timedelta(microseconds=i)) for i, (p, s, v) in enumerate(rows)]
     return spark.createDataFrame(logged, PROCESS_LOG_SCHEMA)
 
 
-def _clean_table(spark: SparkSession, folder: str, job: str, with_changes: bool = False):
+@dataclass
+class CleanedTable:
+    """What one cleaning run leaves in ``folder``: the cleaned rows, its report and its log."""
+
+    rows: DataFrame
+    report: DataFrame
+    log: DataFrame
+    folder: str
+    refused: list[tuple[Check, str]]
+
+
+def _key_of(table: str, df: DataFrame, key: str | None) -> str:
+    return key or TABLE_KEY_COLUMN.get(table.upper(), df.columns[0])
+
+
+def clean_table_lov(
+    spark: SparkSession, folder: str, table: str, key: str | None = None, with_changes: bool = False,
+    job: str = "clean_table_lov", first_id: int = 1,
+) -> CleanedTable:
+    """Repair every column of the named table that is bound to an active list rule.
+
+    ``key`` is the table's id column, by default that of the standard tables, else
+    the first one.  The cleaned snapshot, the log and nothing else are written, to a
+    fresh folder.  A rule that cannot be read is logged and returned as refused.
+    """
     tables = _tables(spark, folder)
-    df = tables("crm_customer")
-    checks = _lov_checks(tables, cm.CUSTOMER)
-    res = rp.clean_lov(df, cm.CUSTOMER, "c_customer_sk", checks, with_changes=with_changes)
+    df = tables(table)
+    res = rp.clean_lov(df, table, _key_of(table, df, key), _lov_checks(tables, table), with_changes=with_changes)
     base = cm.run_folder(spark, job)
-    stored = _snapshot(spark, base, "crm_customer", res.cleaned)
+    rows = _snapshot(spark, base, table.lower(), res.cleaned)
     report = session.stored(res.report.orderBy("column_name", "rule_code"))
-    log = cleaning_log_rows(spark, report.collect(), res.checks, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    log = cleaning_log_rows(spark, report.collect(), res.checks, now, first_id, res.refused)
     AppendLog(spark, f"{base}/process_logging", PROCESS_LOG_SCHEMA).append(log)
-    return stored, report, log, base
+    return CleanedTable(rows, report, log, base, res.refused)
 
 
 def clean_table_lov_run_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clean CRM_CUSTOMER's list-bound columns; one count per binding."""
-    _, report, _, _ = _clean_table(spark, folder, "clean_table_lov_run")
-    return report
+    return clean_table_lov(spark, folder, cm.CUSTOMER).report
 
 
 def cleaning_audit_trail_job(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaning log one list-of-values run on CRM_CUSTOMER writes."""
-    _, _, _, base = _clean_table(spark, folder, "cleaning_audit_trail")
+    base = clean_table_lov(spark, folder, cm.CUSTOMER).folder
     return (
         AppendLog(spark, f"{base}/process_logging", PROCESS_LOG_SCHEMA).read()
         .select(F.col("id").alias("seq"), "process", "step", "value").orderBy("seq")
@@ -321,28 +389,15 @@ def cleaning_audit_trail_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer row, the changes list-of-values cleaning made to it."""
-    stored, _, _, _ = _clean_table(spark, folder, "clean_metrics", with_changes=True)
-    return stored.where(F.size("changes") > 0).select("c_customer_sk", "updated_at", "changes")
+    rows = clean_table_lov(spark, folder, cm.CUSTOMER, with_changes=True).rows
+    return rows.where(F.size("changes") > 0).select("c_customer_sk", "updated_at", "changes")
 
 
 def clean_schema_lov_run_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clean both subject tables' list-bound columns in one run; one report row per binding."""
-    tables = _tables(spark, folder)
-    checks = _lov_checks(tables)
-    base = cm.run_folder(spark, "clean_schema_lov_run")
-    reports = []
-    next_id = 1
-    for name in [cm.CUSTOMER, cm.ADDRESS]:
-        mine = [c for c in checks if c.object_name == name]
-        res = rp.clean_lov(tables(name), name, TABLE_KEY_COLUMN[name], mine)
-        _snapshot(spark, base, name.lower(), res.cleaned)
-        rep = session.stored(res.report)
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        log = cleaning_log_rows(spark, rep.collect(), res.checks, now, first_id=next_id)
-        next_id += log.count()
-        AppendLog(spark, f"{base}/process_logging", PROCESS_LOG_SCHEMA).append(log)
-        reports.append(rep)
-    return reports[0].unionByName(reports[1])
+    customers = clean_table_lov(spark, folder, cm.CUSTOMER)
+    addresses = clean_table_lov(spark, folder, cm.ADDRESS, first_id=customers.log.count() + 1)
+    return customers.report.unionByName(addresses.report)
 
 
 TRANSFORM_COLUMNS_SQL = """
@@ -371,42 +426,57 @@ def dedup_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
     return pl.dedup_by_key(_tables(spark, folder)("crm_customer"), ["c_customer_sk"], "updated_at")
 
 
-def master_clean_table_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Full cleaning of CRM_CUSTOMER: LOV, TRANSFORM, PATTERN, DEDUP, one report.
+#: Text normalisation that full cleaning applies to a table.
+TABLE_TRANSFORMS = {cm.CUSTOMER: pl.CUSTOMER_TRANSFORMS}
+
+
+def clean_table(
+    spark: SparkSession, folder: str, table: str, key: str | None = None, version: str | None = "updated_at",
+    transforms: list[pl.Transform] | None = None,
+) -> CleanedTable:
+    """Full cleaning of the named table: LOV, TRANSFORM, PATTERN, DEDUP, with one report.
 
-    Each stage that changes the table writes a snapshot before the next
-    stage reads it, so no stage re-runs the ones before it; the last
-    stage's snapshot is the cleaned table.  The LOV stage keeps its per-row
-    change lists in a snapshot of its own.
+    ``key`` identifies a record; of its rows the one with the greatest ``version``
+    stays (without such a column, the greatest by all others).  ``transforms``
+    default to those of the standard tables, else none.
+
+    Each stage that changes the table writes a snapshot before the next stage
+    reads it, so no stage re-runs the ones before it; the last stage's snapshot is
+    the cleaned table.  The LOV stage's change lists get a snapshot of their own.
     """
     tables = _tables(spark, folder)
-    df = tables("crm_customer")
-    base = cm.run_folder(spark, "master_clean_table_run")
-    lov_checks = _lov_checks(tables, cm.CUSTOMER)
-    pat_checks, _ = cm.cleaner_checks(tables, "PAT", cm.CUSTOMER)
-    lov = rp.clean_lov(df, cm.CUSTOMER, "c_customer_sk", lov_checks, with_changes=True)
-    after_lov = _snapshot(spark, base, "after_lov", lov.cleaned)
-    _snapshot(spark, base, "clean_metrics", after_lov.where(F.size("changes") > 0).select("c_customer_sk", "updated_at", "changes"))
+    table = table.upper()
+    pat_checks, _ = cm.cleaner_checks(tables, "PAT", table)
+    lov = clean_table_lov(spark, folder, table, key, with_changes=True, job="clean_table")
+    key, base = _key_of(table, lov.rows, key), lov.folder
+    versioned = version in lov.rows.columns
+    keys = [key, version] if versioned else [key]
+    _snapshot(spark, base, "clean_metrics", lov.rows.where(F.size("changes") > 0).select(*keys, "changes"))
+    transforms = TABLE_TRANSFORMS.get(table, []) if transforms is None else transforms
     counter = itertools.count(1)
     stages = [
-        pl.transform_stage(cm.CUSTOMER, pl.CUSTOMER_TRANSFORMS),
-        pl.pattern_stage(cm.CUSTOMER, pat_checks),
-        pl.dedup_stage(cm.CUSTOMER, ["c_customer_sk"], "updated_at"),
+        *([pl.transform_stage(table, transforms)] if transforms else []),
+        pl.pattern_stage(table, pat_checks),
+        pl.dedup_stage(table, [key], version if versioned else None),
     ]
     # The last stage's output is the cleaned table itself.
     rest = pl.run_stages(
-        after_lov.drop("changes"), stages,
-        materialize=lambda d, last: _snapshot(spark, base, "crm_customer" if last else f"stage_{next(counter)}", d),
+        lov.rows.drop("changes"), stages,
+        materialize=lambda d, last: _snapshot(spark, base, "cleaned" if last else f"stage_{next(counter)}", d),
     )
-    lov_report = lov.report.select(F.lit("LOV").alias("stage"), "*")
-    report = session.stored(lov_report.unionByName(rest.report))
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    stage_log = [
-        (i + 1, "master_clean_table", f"stage {r['stage']}", f"{r['column_name']}:{r['rule_code']}={r['nb_rows_changed']}", now + dt.timedelta(microseconds=i))
+    report = session.stored(lov.report.select(F.lit("LOV").alias("stage"), "*").unionByName(rest.report))
+    now, first_id = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), lov.log.count() + 1
+    stage_log = spark.createDataFrame([
+        (first_id + i, "master_clean_table", f"stage {r['stage']}", f"{r['column_name']}:{r['rule_code']}={r['nb_rows_changed']}", now + dt.timedelta(microseconds=i))
         for i, r in enumerate(report.collect())
-    ]
-    AppendLog(spark, f"{base}/process_logging", PROCESS_LOG_SCHEMA).append(spark.createDataFrame(stage_log, PROCESS_LOG_SCHEMA))
-    return report
+    ], PROCESS_LOG_SCHEMA)
+    AppendLog(spark, f"{base}/process_logging", PROCESS_LOG_SCHEMA).append(stage_log)
+    return CleanedTable(rest.df, report, lov.log.unionByName(stage_log), base, lov.refused)
+
+
+def master_clean_table_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Report of the full cleaning of CRM_CUSTOMER."""
+    return clean_table(spark, folder, cm.CUSTOMER).report
 
 
 FIXED_POINT_COLUMNS = [

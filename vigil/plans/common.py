@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vigil.functions.checks import CheckRegistry
 from vigil.operators import catalog as cat
@@ -83,11 +82,3 @@ def newest_versions(customers: DataFrame) -> DataFrame:
 
     return dedup_by_key(customers, ["c_customer_sk"], "updated_at")
 
-
-def as_text_key(record_id_col: str, key_col: str):
-    """Join condition pieces for a text record id against an integer key.
-
-    Joining on the integer keeps the equi-join on a number (so a key-partitioned
-    side is reused); the text comparison keeps exact text semantics.
-    """
-    return F.col(record_id_col).try_cast("bigint"), F.col(key_col)

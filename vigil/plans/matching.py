@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from vigil.operators import entity as en
 from vigil.operators import impute as im
+from vigil.operators.pipeline import dedup_by_key
 from vigil.plans import common as cm
 from vigil.plans.cleaning import _single_check
+from vigil.session import stored
+from vigil.sources.store import SnapshotTable
 from vigil.sources.tables import TableFolder
 
 BIRTH_BLOCK = ["c_birth_year", "c_birth_month", "c_birth_day", "c_birth_country"]
@@ -26,6 +29,32 @@ def fuzzy_duplicate_customers_job(spark: SparkSession, folder: str) -> DataFrame
     return en.fuzzy_duplicates(newest, "c_customer_sk", BIRTH_BLOCK, "c_first_name", "c_last_name", 90)
 
 
+def merge_duplicates(
+    spark: SparkSession, folder: str, table: str, key: str, version: str, block: list[str], first: str, last: str
+) -> tuple[DataFrame, DataFrame]:
+    """Merge people registered several times; the merged rows and the key map, both as written."""
+    newest = stored(dedup_by_key(TableFolder(spark, folder)(table), [key], version))
+    merged, keys = en.merge_groups(newest, en.duplicate_groups(newest, key, block, first, last), key, version)
+    base, written = cm.run_folder(spark, "merge_duplicates"), []
+    for name, rows in (("merged", merged), ("key_map", keys)):
+        target = SnapshotTable(spark, f"{base}/{name}")
+        target.write(rows)
+        written.append(target.read(rows.schema))
+    return written[0], written[1]
+
+
+MERGED_COLUMNS = [
+    "n_members", "c_salutation", "c_first_name", "c_last_name", "cust_c_gender", "c_email_address", "phone", "status",
+    "registration_date", "c_current_addr_sk",
+]
+
+
+def merge_duplicate_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One surviving record for every customer, however often registered."""
+    merged, _ = merge_duplicates(spark, folder, cm.CUSTOMER, "c_customer_sk", "updated_at", BIRTH_BLOCK, "c_first_name", "c_last_name")
+    return merged.select(F.col("surviving_key").alias("surviving_sk"), *MERGED_COLUMNS, F.col("last_version").alias("last_updated_at"))
+
+
 GENDER_FEATURES = ["first_name_key", "c_salutation"]
 
 

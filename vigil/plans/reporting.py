@@ -302,3 +302,27 @@ def compact_verdict_store_job(spark: SparkSession, folder: str) -> DataFrame:
     target = SnapshotTable(spark, cm.run_folder(spark, "compact_verdict_store") + "/verdict_store")
     target.write(compacted, partition_by=["validation_id"])
     return target.read(VERDICT_SCHEMA).select(*VERDICT_COLUMNS)
+
+
+#: Runs before this time stored row numbers, which name no record.
+RECORD_IDS_SINCE = "2024-10-01 00:00:00"
+
+FAILURE_EPISODES_SQL = """
+WITH v AS (
+  SELECT DISTINCT * FROM validation_results
+  WHERE is_valid IS NOT NULL AND record_id <> 'ERROR' AND validation_timestamp >= TIMESTAMP '2024-10-01 00:00:00'),
+told AS (
+  SELECT *, coalesce(sum(CASE WHEN is_valid THEN 1 ELSE 0 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS episode,
+    row_number() OVER w AS place
+  FROM v WINDOW w AS (PARTITION BY table_name, column_name, rule_code, record_id ORDER BY validation_timestamp, validation_id, is_valid))
+SELECT table_name, column_name, rule_code, record_id, arg_min(validation_id, place) FILTER (WHERE NOT is_valid) AS opened_run,
+  min(validation_timestamp) FILTER (WHERE NOT is_valid) AS opened_at, count(*) FILTER (WHERE NOT is_valid) AS n_failed,
+  min(validation_timestamp) FILTER (WHERE is_valid) AS fixed_at,
+  (epoch_us(min(validation_timestamp) FILTER (WHERE is_valid)) - epoch_us(min(validation_timestamp) FILTER (WHERE NOT is_valid))) / 3.6e9 AS hours_open
+FROM told GROUP BY table_name, column_name, rule_code, record_id, episode HAVING count(*) FILTER (WHERE NOT is_valid) > 0"""
+
+
+def failure_episodes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch of failed verdicts since records are stored by their key."""
+    since = F.lit(RECORD_IDS_SINCE).cast("timestamp_ntz")
+    return rep.failure_episodes(_results(spark, folder).where(F.col("validation_timestamp") >= since))
