@@ -117,9 +117,9 @@ def test_pieces(documents):
     for r in rows.collect():
         assert r.ids == library.encode(r.text or "", add_eos=True) and r.back == library.decode(r.ids)
     own, chance = pieces.PieceEncoder(model), random.Random(7)
-    for _ in range(3000):
-        text = "".join(chance.choices("aaabcdeth  ing\n.▁éñ😀漢0<>\u0300", k=chance.randint(0, 40)))
-        assert own.encode(text)[0] == library.encode(text, add_eos=True)
+    texts = ["".join(chance.choices("aaabcdeth  ing\n.▁éñ😀漢0<>\u0300", k=chance.randint(0, 40))) for _ in range(3000)]
+    for a in range(0, 3000, 500):
+        assert own.encode(texts[a : a + 500]) == library.encode(texts[a : a + 500], add_eos=True)
 
 
 def test_quality_rules(documents, nothing):

@@ -104,7 +104,7 @@ def pieces_job(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     coded = read(spark, folder, "documents").select("doc_id", round_trip(F.col("text"), piece_model()).alias("coded"))
     return coded.select(
-        "doc_id", "coded.n_tokens", digest(F.col("coded.ids")).alias("ids_sha256"),
+        "doc_id", F.size("coded.ids").cast("bigint").alias("n_tokens"), digest(F.array_join(F.col("coded.ids").cast("array<string>"), " ")).alias("ids_sha256"),
         digest(F.col("coded.decoded")).alias("decoded_sha256"),
     )
 
