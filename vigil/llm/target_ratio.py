@@ -48,16 +48,17 @@ def ratio_weights(documents: DataFrame, trusted: DataFrame, text: str = "text",
     """Log ratio of every bucket's share in trusted and in all documents.
 
     ``trusted`` holds the keys of all trusted documents.  Every bucket starts at one, so no
-    ratio is infinite.  One row a bucket reaches the driver.
+    ratio is infinite.  Texts meet the keys as bucket numbers of two bytes a word, at
+    any size by the same join.  One row a bucket reaches the driver.
     """
     keys = (
         trusted.select(F.col(key).alias("__key")).where(F.col("__key").isNotNull()).distinct()
         .withColumn("trusted", F.lit(1))
     )
     counts = (
-        documents.select(F.col(key).alias("__key"), F.col(text).alias("text"))
-        .join(keys, "__key", "left")
-        .select("trusted", F.explode(_bigrams(word_hashes(F.col("text")))).alias("bucket"))
+        documents.select(F.col(key).alias("__key"), _bigrams(word_hashes(F.col(text))).cast("array<smallint>").alias("buckets"))
+        .join(keys.hint("shuffle_hash"), "__key", "left")
+        .select("trusted", F.explode("buckets").alias("bucket"))
         .groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count("trusted").alias("good")).collect()
     )
     raw, good = [1] * BUCKETS, [1] * BUCKETS
