@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from vigil.llm.rows import flat, slices, text_bytes
 
 KINDS = 8
-BLOCK = 4 << 20
+
+#: Bytes of text worked on at once.
+BLOCK = 1 << 20
 
 
 def _kinds() -> np.ndarray:
@@ -39,10 +41,12 @@ KIND = _kinds()
 
 @dataclass(frozen=True)
 class LineModel:
-    """``weights`` of a line's traits for being good; ``stay`` for two good and two bad neighbours."""
+    """``weights`` of a line's traits for being good; ``stay`` for two good and two bad neighbours.
+    ``learned`` is false if the sample lacked good or bad documents, so that nothing can be told apart."""
 
     weights: np.ndarray
     stay: np.ndarray
+    learned: bool = True
 
 
 def lines_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,15 +61,26 @@ def lines_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return start, np.where(last, offsets[document + 1], np.append(start[1:], 0) - 1), document
 
 
+def _kind_counts(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """How many bytes of each kind every line has, counted block by block."""
+    counts = np.zeros((len(start), KINDS))
+    for a in range(0, len(data), BLOCK):
+        b = min(a + BLOCK, len(data))
+        first, last = np.searchsorted(end, a, "right"), np.searchsorted(start, b)
+        sizes = (np.minimum(end[first:last], b) - np.maximum(start[first:last], a)).clip(0)
+        # What lies between lines are their breaks.
+        kinds = KIND[data[a:b][data[a:b] != 10]]
+        line = np.repeat(np.arange(last - first), sizes)
+        counts[first:last] += np.bincount(line * KINDS + kinds, minlength=(last - first) * KINDS).reshape(-1, KINDS)
+    return counts
+
+
 def traits(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Traits of every line and its neighbours, with each line's document and length."""
     start, end, document = lines_of(texts)
     data, _ = flat(texts)
     size = end - start
-    inside = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
-    line = np.repeat(np.arange(len(start)), size)
-    shares = np.bincount(line * KINDS + KIND[data[inside]], minlength=len(start) * KINDS).reshape(-1, KINDS)
-    shares = np.sqrt(shares / np.maximum(size, 1)[:, None])
+    shares = np.sqrt(_kind_counts(data, start, end) / np.maximum(size, 1)[:, None])
     raw, words, distinct = data.tobytes(), np.zeros(len(start)), np.zeros(len(start))
     for i, (a, b) in enumerate(zip(start.tolist(), end.tolist())):
         found = raw[a:b].split()
@@ -119,7 +134,7 @@ def fit_lines(
     labels = np.array(rows["label"].to_pylist(), float)
     texts = pa.array(rows["text"].to_pylist(), pa.binary())
     if not 0 < labels.sum() < len(labels):
-        return LineModel(np.zeros(1 + 3 * (KINDS + 3)), np.zeros(2))
+        return LineModel(np.zeros(1 + 3 * (KINDS + 3)), np.zeros(2), False)
     x, document, _ = traits(texts)
     chains, truth = _chains(document), labels[document]
     share = np.where(labels == 1, good_share / labels.sum(), (1 - good_share) / (1 - labels).sum())[document]
