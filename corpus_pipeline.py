@@ -3,13 +3,17 @@
 Each stage is a function of (spark, documents, folder).  Its result is written as
 Parquet and read again as the next stage's documents, so a stage can be repeated
 alone.  All but the last return the columns of the documents they were given.
+
+A document may lack its id or text: it is then told apart by its text, and NULL
+reads as empty.  Equal rows count as copies.  Empty tables give empty results.
+Columns that a stage does not know pass through it, whatever their names.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.fingerprints import near_duplicates
@@ -22,16 +26,21 @@ from vigil.session import shared_dir
 
 
 def drop_low_quality(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents whose lines the quality model finds good."""
+    """Documents whose lines the quality model finds good.  If the labels do not hold both
+    good and bad documents, nothing can be told apart and all stay."""
     model = quality_model(spark, folder)
-    return documents.where(quality(F.col("text"), model)["score"] >= CUTOFF)
+    return documents.where(quality(F.col("text"), model)["score"] >= CUTOFF) if model.learned else documents
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
-    groups = near_duplicates(documents)
-    others = groups.where(F.col("doc_id") != F.col("component")).select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(*documents.columns)
+    """One document of each near-duplicate group: the one with the smallest id, of those with
+    equal ids the one with the smallest hash of its text.  Documents without an id go first."""
+    identity = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("hash"))
+    known = documents.withColumn("__own", identity)
+    others = near_duplicates(known.select("__own", "text"), key="__own").where("__own != component").select("__own").distinct()
+    copy = F.row_number().over(Window.partitionBy("__own").orderBy("__own"))
+    kept = known.join(others, "__own", "left_anti").withColumn("__copy", copy).where("__copy = 1")
+    return kept.select(*documents.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
