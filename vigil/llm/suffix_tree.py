@@ -35,6 +35,9 @@ SHORT = 3
 #: Fewest times a context is found; fewer could hardly reach ``LEAST_DIVERGENCE``.
 LEAST_COUNT = 5
 
+#: Times a string is found from which n-grams reach back over it.
+COMMON_COUNT = 100
+
 #: Evidence (nats) against the shorter context's distribution that keeps a context.
 LEAST_DIVERGENCE = 20.0
 
@@ -45,8 +48,9 @@ SMOOTHING = 8.0
 COMMON_WORDS = 65_536
 COMMON_GRAMS = 1 << 21
 
-#: Distinct words, or a quarter of the n-grams, that a counting task gathers before it hands them on.
-GATHERED = 400_000
+#: Distinct words, and n-grams, that a counting task gathers before it hands them on.
+GATHERED_WORDS = 100_000
+GATHERED_GRAMS = 1_600_000
 
 #: Bytes of text whose n-grams are worked out at once.
 BLOCK = 1 << 20
@@ -70,9 +74,9 @@ def _last(codes: np.ndarray, size: int) -> np.ndarray:
 
 def grams(texts: list[bytes], common: np.ndarray | None = None) -> np.ndarray:
     """Every byte with the bytes before it, packed into one number, whose highest byte
-    tells how many those are: ``SHORT`` + 1, or with ``common``, a table of slots of
-    common contexts of that length, as many as all runs of that length are common,
-    ``SHORT`` at least and ``DEPTH`` at most.
+    tells how many those are: ``SHORT`` + 1, or with ``common``, ``SHORT`` at least,
+    ``DEPTH`` at most, and as many as make up common strings.  ``common`` tells by slot
+    which strings of ``SHORT`` + 1 and of ``SHORT`` + 2 bytes are.
     """
     data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
     data[data == END[0]] = 0
@@ -84,8 +88,9 @@ def grams(texts: list[bytes], common: np.ndarray | None = None) -> np.ndarray:
         return code | np.int64(SHORT + 1) << 56
     reach = np.full(len(code), SHORT)
     going = np.ones(len(code), bool)
-    for skipped in range(DEPTH - SHORT):
-        going &= common[_slot(_last(code >> 8 * (skipped + 1), SHORT + 1))]
+    for longer in range(DEPTH - SHORT):
+        size = SHORT + 1 + (longer > 0)
+        going &= common[size - SHORT - 1][_slot(_last(code >> 8 * max(longer, 1), size))]
         reach += going
     return _last(code, reach + 1) | reach << 56
 
@@ -117,7 +122,7 @@ def corpus_counts(texts: DataFrame, common: np.ndarray | None = None) -> DataFra
         return pa.RecordBatch.from_arrays([pa.nulls(len(code), pa.binary()), *map(pa.array, (code, n, uses))], names)
 
     def count(batches):
-        table = None if packed is None else np.unpackbits(packed).astype(bool)
+        table = None if packed is None else np.unpackbits(packed).astype(bool).reshape(2, -1)
         words, held, waiting, size = Counter(), [], defaultdict(list), Counter()
         for batch in batches:
             for t, *kind in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
@@ -131,37 +136,42 @@ def corpus_counts(texts: DataFrame, common: np.ndarray | None = None) -> DataFra
                 if size[kind] > BLOCK:
                     held.append(counted(waiting.pop(kind), table, *kind))
                     size[kind] = 0
-                    if sum(len(c) for c, *_ in held) > 8 * GATHERED:
+                    if sum(len(c) for c, *_ in held) > 2 * GATHERED_GRAMS:
                         held = [merged(held)]
-                        if len(held[0][0]) > 4 * GATHERED:
+                        if len(held[0][0]) > GATHERED_GRAMS:
                             yield gram_rows(held)
                             held = []
-                if len(words) > GATHERED:
+                if len(words) > GATHERED_WORDS:
                     yield rows(words)
                     words = Counter()
         held += [counted(lines, table, *kind) for kind, lines in waiting.items()]
         if held:
             yield gram_rows(held)
         yield rows(words)
+        # The Python worker is used again, and others need the memory meanwhile.
+        del held, waiting, words
+        pa.default_memory_pool().release_unused()
 
     return texts.select("text", "learned", "scored").mapInArrow(count, "word binary, gram bigint, n bigint, uses bigint")
 
 
 def common_contexts(counts: DataFrame) -> np.ndarray:
-    """Table of the slots of all contexts of ``SHORT`` + 1 bytes found ``LEAST_COUNT`` times."""
-    context = F.shiftright("gram", 8).bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
-    found = counts.where(F.col("gram").isNotNull()).groupBy(context.alias("context")).agg(F.sum("n").alias("n"))
+    """Slots of all strings of ``SHORT`` + 1 and of ``SHORT`` + 2 bytes found ``COMMON_COUNT``
+    times, a row each.  An n-gram is such a longer string itself."""
+    code = F.col("gram").bitwiseAND((1 << 8 * (SHORT + 2)) - 1)
+    sizes = F.array(F.struct(F.lit(0).alias("row"), F.shiftright(code, 8).alias("string")), F.struct(F.lit(1).alias("row"), code.alias("string")))
+    found = counts.where(F.col("gram").isNotNull()).select("n", F.inline(sizes)).groupBy("row", "string").agg(F.sum("n").alias("n"))
 
     def slots(batches):
-        table = np.zeros(1 << SLOT_BITS, bool)
+        table = np.zeros(2 << SLOT_BITS, bool)
         for batch in batches:
-            table[_slot(batch.column(0).to_numpy())] = True
+            table[batch.column(0).to_numpy().astype(np.int64) << SLOT_BITS | _slot(batch.column(1).to_numpy())] = True
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(table))], ["slot"])
 
-    table = np.zeros(1 << SLOT_BITS, bool)
-    common = found.where(F.col("n") >= LEAST_COUNT).select("context").mapInArrow(slots, "slot bigint").distinct()
+    table = np.zeros(2 << SLOT_BITS, bool)
+    common = found.where(F.col("n") >= COMMON_COUNT).select("row", "string").mapInArrow(slots, "slot bigint").distinct()
     table[common.toArrow()["slot"].to_numpy()] = True
-    return table
+    return table.reshape(2, -1)
 
 
 def _found(codes: np.ndarray, n: np.ndarray, wanted: np.ndarray) -> np.ndarray:
