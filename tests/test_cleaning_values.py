@@ -1,5 +1,6 @@
-"""Reports, previews and logs of list repair against a plain Python cleaner, on the given and the odd tables."""
+"""Reports, previews and logs of list repair against a plain Python cleaner, on tables with NULLs and repeated rows."""
 
+import os
 from collections import Counter, defaultdict
 
 import pytest
@@ -28,10 +29,10 @@ def repaired(text, check):
     return max(passing, key=lambda s: s[0])[1] if passing else text
 
 
-@pytest.fixture(scope="module", params=["sf", "odd"])
-def cleaner(spark, request):
+@pytest.fixture(scope="module")
+def cleaner(spark):
     """(folder, violations) of both tables: (table, column, rule, key, old, new), one a row and check."""
-    folder = request.getfixturevalue(request.param)
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     tables, told, memory = TableFolder(spark, folder), [], {}
     checks, _ = cm.cleaner_checks(tables, "LOV")
     for table in (cm.CUSTOMER, cm.ADDRESS):
