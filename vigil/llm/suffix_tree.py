@@ -274,9 +274,6 @@ def score_texts(
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.lit(1))).first()
     contexts = common_contexts(counts)
     scored = score_grams(texts, counts, contexts).checkpoint()
-    # Both tables are stored.  What was shuffled for them is deleted once the JVM has
-    # collected its last reference, and the join below needs the disk.
-    documents.sparkSession.sparkContext._jvm.System.gc()
     shipped_codes, shipped_scores = common_grams(scored, most_grams)
     common = {bytes(w): n for w, n in vocabulary.orderBy(F.desc("seen"), "word").limit(common_words).collect()}
     logs = {w: float(np.log10(n + 1)) for w, n in common.items()}
