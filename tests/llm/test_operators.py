@@ -258,6 +258,41 @@ def test_templates_are_counted_over_all_pages(spark):
         assert r.main_text.split("\n\n") == want
 
 
+def test_alignment_needs_no_names(spark):
+    # Made-up pages: menu and footer in bare elements, an extra box on every third page, and a heading whose id sounds like clutter.
+    page = (
+        "<div><div>Home</div><div>Shop</div></div>{2}<div><h2 id='search'>Part {0}</h2><section id='reply-to-critics'><p>Text {0}</p></section>"
+        "<p><math>x{0}</math></p></div><div><p>All rights reserved</p></div>"
+    )
+    rows = [(i, "http://a.test", page.format(i, 0, f"<ul><li>Box {i}</li></ul>" if i % 3 == 0 else "")) for i in range(12)]
+    rows += [(50, "http://b.test", "<div>" * 3000 + "deep <p>text" + "</div>" * 3000), (51, "http://b.test", "<div class='related-work'><header>H</header>kept</div>"),
+             (52, "http://b.test", "<div id=main><header><h1>Title</h1></header><p>T</div><div class='site-header'>gone</div>")]
+    frame = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    got = {r.page_id: r.main_text for r in wrapper.main_text(frame).collect()}
+    for i in range(12):
+        assert got[i].split("\n\n") == [*([f"Box {i}"] if i % 3 == 0 else []), f"Part {i}", f"Text {i}", f"x{i}"]
+    assert (got[50], got[51], got[52]) == ("deep\n\ntext", "kept", "Title\n\nT")
+    assert wrapper.main_text(frame.limit(0)).count() == 0
+
+
+def test_tree_matching_finds_the_most_pairs():
+    def most(a, b):
+        """All ways to pair the two forests' elements in order."""
+        if not a or not b:
+            return 0
+        pair = 1 + most(a[0][1], b[0][1]) if a[0][0] == b[0][0] else 0
+        return max(most(a[1:], b), most(a, b[1:]), pair + most(a[1:], b[1:]))
+
+    pick = random.Random(5)
+
+    def tree(depth):
+        return [pick.choice("ab"), [tree(depth - 1) for _ in range(pick.randrange(4))] if depth else []]
+
+    for _ in range(60):
+        a, b = (wrapper.shape(["page", [tree(2), tree(2)]]) for _ in "ab")
+        assert wrapper.Matcher().match(a, b)[0] == most((a,), (b,))
+
+
 def test_every_trusted_document_counts(spark):
     texts = spark.range(10_500).select(F.col("id").alias("doc_id"), F.concat(F.lit("word "), F.col("id")).alias("text"))
     assert target_ratio.ratio_weights(texts, texts) == [0.0] * target_ratio.BUCKETS
