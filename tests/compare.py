@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "check_rules", "lov_rules", "column_tags", "crm_customer", "crm_address", "validation_results",
-    "debug_log", "process_logging", "customer_patches", "schema_columns", "orders",
+    "debug_log", "process_logging", "customer_patches", "schema_columns", "orders", "audited_verdicts",
 ]
 
 

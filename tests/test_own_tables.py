@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same, duck
 from vigil.operators.reports import rule_scorecard, validation_summary
-from vigil.plans import validation
+from vigil.plans import common as cm
+from vigil.plans import reporting, validation
 from vigil.sources.store import VerdictStore
 
 
@@ -45,3 +47,27 @@ def test_schema_run_finds_every_tagged_table(spark, folder):
     assert sorted((r.table_name, r.record_id, r.is_valid) for r in found) == [
         ("PARTNER", "1", True), ("PARTNER", "2", False), ("PARTNER", "3", False)
     ]
+
+
+def test_new_run_is_reported_from_the_store(spark, sf):
+    first, second = (reporting.validate_and_report_job(spark, sf) for _ in range(2))
+    for card in (first, second):
+        assert_same(card, duck(sf), reporting.NEW_RUN_SCORECARD_SQL, drop=("validation_id",))
+    ids = {r[0] for card in (first, second) for r in card.select("validation_id").collect()}
+    assert len(ids) == 2
+
+
+def test_incremental_runs_go_on_from_the_last(spark, folder, tmp_path):
+    """Two nights under one run id: the second checks only the new row, and the first night's verdicts stay."""
+    rows = [(1, "north", dt.datetime(2025, 1, 1)), (2, " ", dt.datetime(2025, 1, 2))]
+    schema = "line int, label string, seen timestamp_ntz"
+    own = f"{tmp_path}/own"
+    for name in ("check_rules", "lov_rules", "column_tags"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{own}/{name}.parquet")
+    path = f"{own}/partner.parquet"
+    night = lambda: validation.validate_changed(spark, own, f"{tmp_path}/kept", "PARTNER", "seen", cm.run_context()).verdicts.collect()
+    spark.createDataFrame(rows, schema).write.parquet(path)
+    assert sorted(r.record_id for r in night()) == ["1", "2"]
+    spark.createDataFrame([(3, None, dt.datetime(2025, 1, 3))], schema).write.mode("append").parquet(path)
+    assert sorted(r.record_id for r in night()) == ["1", "2", "3"]
+    assert len(night()) == 3

@@ -1,7 +1,10 @@
 """Streaming jobs end in the same state as their batch counterparts."""
 
+from pyspark.sql import functions as F
+
 from tests.compare import assert_same, duck
 from vigil.plans import profiling, reporting, streams, validation
+from vigil.streaming.log_alerts import alert_windows
 
 
 def test_stream_validation_equals_batch(spark, sf):
@@ -44,3 +47,24 @@ def test_stream_reads_folder_and_resumes(spark, sf, tmp_path):
     assert checks and first.count() == 90 * checks
     customers.limit(7).write.mode("append").parquet(f"{tmp_path}/crm_customer.parquet")
     assert streams.stream_validate_customers_job(spark, str(tmp_path), state).count() == 97 * checks
+
+
+def test_second_start_gives_the_batch_result(spark, sf, tmp_path):
+    """With nothing new, with new rows, and with changed customers but no new patches."""
+    for name in ("debug_log", "customer_patches", "crm_customer"):
+        spark.read.parquet(f"{sf}/{name}.parquet").coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    folder = str(tmp_path)
+    alerts = lambda: sorted(map(tuple, streams.stream_log_alerts_job(spark, folder, f"{tmp_path}/alerts").collect()))
+    batch = lambda: sorted(map(tuple, alert_windows(spark.read.parquet(f"{tmp_path}/debug_log.parquet")).collect()))
+    assert alerts() == batch() and alerts() == batch()
+    late = spark.read.parquet(f"{sf}/debug_log.parquet").where("log_level = 'ERROR'").orderBy(F.desc("log_timestamp")).limit(1)
+    late.withColumn("log_timestamp", F.col("log_timestamp") + F.expr("INTERVAL 9 DAYS")).write.mode("append").parquet(f"{tmp_path}/debug_log.parquet")
+    assert alerts() == batch() and alerts() == batch()
+
+    merged = lambda: streams.stream_apply_patches_job(spark, folder, f"{tmp_path}/patches")
+    first = merged().count()
+    new = spark.read.parquet(f"{sf}/crm_customer.parquet").limit(1).withColumn("c_customer_sk", F.lit(-5).cast("bigint"))
+    new.write.mode("append").parquet(f"{tmp_path}/crm_customer.parquet")
+    again = merged()
+    assert again.count() == first + 1
+    assert again.exceptAll(profiling.apply_customer_patches_job(spark, folder)).count() == 0

@@ -170,6 +170,27 @@ def verdict_flips(results: DataFrame, older_run: str, newer_run: str) -> DataFra
     )
 
 
+def run_diff(results: DataFrame, run_a: str, run_b: str) -> DataFrame:
+    """Records whose verdict on a check differs between two runs, with the values each run saw.
+
+    ``results`` holds the checked value beside each verdict.  Verdicts count as in
+    ``verdict_flips``.  Values are distinct and sorted, without NULLs.  Copies are
+    combined before rows are shuffled.
+    """
+    run = F.col("validation_id")
+    rows = results.where(
+        run.isin(run_a, run_b) & (F.col("record_id") != ERROR_RECORD_ID) & F.col("is_valid").isNotNull() & F.col("error_message").isNull()
+    )
+    sides = []
+    for side, name in (("a", run_a), ("b", run_b)):
+        sides += [
+            F.bool_and(F.when(run == name, F.col("is_valid"))).alias(f"valid_{side}"),
+            F.array_sort(F.collect_set(F.when(run == name, F.col("checked_value")))).alias(f"values_{side}"),
+        ]
+    both = rows.groupBy(*CHECK_KEY, "record_id").agg(*sides)
+    return both.where("valid_a != valid_b").select(*CHECK_KEY, "record_id", "valid_a", "valid_b", "values_a", "values_b")
+
+
 def first_failure_per_record(results: DataFrame) -> DataFrame:
     """First and last failure, failure count and failing runs per record and check."""
     key = CHECK_KEY + ["record_id"]

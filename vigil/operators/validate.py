@@ -300,7 +300,7 @@ class RunOutcome:
 
 def _runtime_isolated(
     tables: dict[str, TableInput], checks: list[Check], registry: CheckRegistry, ctx: RunContext,
-    store: VerdictStore,
+    store: VerdictStore, add: bool = False,
 ) -> list[CheckError]:
     """Write check by check after the fused write failed at run time.
 
@@ -329,23 +329,24 @@ def _runtime_isolated(
     out = error_rows(spark, errors, ctx)
     for p in good_parts:
         out = out.unionByName(p)
-    store.write_run(out)
+    store.write_run(out, add)
     return errors
 
 
 def run_validation(
     tables: dict[str, TableInput], checks: list[Check], skipped: list[Skipped], registry: CheckRegistry,
-    ctx: RunContext, store: VerdictStore, run_log: AppendLog | None = None,
+    ctx: RunContext, store: VerdictStore, run_log: AppendLog | None = None, add: bool = False,
 ) -> RunOutcome:
     """Validate, write the run's partition of the store, log the steps.
 
-    Re-running with the same run id replaces that run's partition only.
+    Re-running with the same run id replaces that run's partition only.  With
+    ``add`` the verdicts join those that the run id already has.
     """
     verdicts, errors = validate_schema(tables, checks, registry, ctx)
     try:
-        store.write_run(verdicts)
+        store.write_run(verdicts, add)
     except Exception:
-        errors = _runtime_isolated(tables, checks, registry, ctx, store)
+        errors = _runtime_isolated(tables, checks, registry, ctx, store, add)
     written = store.read_run(ctx.run_id)
     counts = {
         (r["table_name"], r["column_name"], r["rule_code"]): r["n"]

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import reports as rep
+from vigil.operators.validate import RUN_LOG_SCHEMA
 from vigil.plans import common as cm
-from vigil.sources.store import VERDICT_COLUMNS, VERDICT_SCHEMA, SnapshotTable, VerdictStore, write_text
+from vigil.plans.validation import VALIDATE_SCHEMA_RUN_SQL, validate_into
+from vigil.sources.store import VERDICT_COLUMNS, VERDICT_SCHEMA, AppendLog, SnapshotTable, VerdictStore, write_text
 from vigil.sources.tables import TableFolder
 
 
@@ -326,3 +328,38 @@ def failure_episodes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every stretch of failed verdicts since records are stored by their key."""
     since = F.lit(RECORD_IDS_SINCE).cast("timestamp_ntz")
     return rep.failure_episodes(_results(spark, folder).where(F.col("validation_timestamp") >= since))
+
+
+AUDITED_RUNS = ("DQ_1731503111", "DQ_1736946342")
+
+RUN_DIFF_SQL = f"""
+WITH v AS (
+  SELECT *, validation_id = '{AUDITED_RUNS[0]}' AS a FROM audited_verdicts
+  WHERE validation_id IN {AUDITED_RUNS} AND record_id <> 'ERROR' AND error_message IS NULL AND is_valid IS NOT NULL)
+SELECT table_name, column_name, rule_code, record_id, bool_and(is_valid) FILTER (WHERE a) AS valid_a,
+  bool_and(is_valid) FILTER (WHERE NOT a) AS valid_b,
+  coalesce(list_sort(list(DISTINCT checked_value) FILTER (WHERE a AND checked_value IS NOT NULL)), []) AS values_a,
+  coalesce(list_sort(list(DISTINCT checked_value) FILTER (WHERE NOT a AND checked_value IS NOT NULL)), []) AS values_b
+FROM v GROUP BY ALL HAVING bool_and(is_valid) FILTER (WHERE a) <> bool_and(is_valid) FILTER (WHERE NOT a)"""
+
+
+def run_diff_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed between two runs that stored the checked values."""
+    return rep.run_diff(TableFolder(spark, folder)("audited_verdicts"), *AUDITED_RUNS)
+
+
+# The scorecard that a fresh run of the whole schema gets.
+NEW_RUN_SCORECARD_SQL = RULE_SCORECARD_SQL.replace("validation_results", f"({VALIDATE_SCHEMA_RUN_SQL}) AS told")
+
+
+def validate_and_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the whole schema under a new run id and report on the latest run of the store.
+
+    The store begins with the verdict history, which is read in place.
+    """
+    base = cm.run_folder(spark, "validate_and_report")
+    store = VerdictStore(spark, f"{base}/verdict_store", earlier=_results(spark, folder))
+    validate_into(spark, folder, store, run_at=cm.AS_OF, run_log=AppendLog(spark, f"{base}/run_log", RUN_LOG_SCHEMA))
+    run = rep.latest_run(store.read()).first()["validation_id"]
+    card = rep.rule_scorecard(store.read_run(run), TableFolder(spark, folder)("check_rules"))
+    return card.select(F.lit(run).alias("validation_id"), "*")

@@ -10,13 +10,14 @@ nor repeats input.  Without it each call starts anew in a folder of its own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigil.plans import common as cm
 from vigil.plans.profiling import PATCHABLE_COLUMNS
 from vigil.sources.store import VERDICT_SCHEMA, SnapshotTable, VerdictStore, path_exists
 from vigil.sources.tables import TableFolder
-from vigil.streaming.log_alerts import alert_stream, open_windows, watermark_of
-from vigil.streaming.patch_stream import patch_stream
+from vigil.streaming.log_alerts import alert_stream, open_windows
+from vigil.streaming.patch_stream import merge_into_target, patch_stream
 from vigil.streaming.summary_stream import summarise_stream
 from vigil.streaming.validate_stream import validate_stream
 
@@ -57,27 +58,34 @@ def stream_log_alerts_job(spark: SparkSession, folder: str, state: str | None =
     sink = f"{base}/alerts"
     query = alert_stream(tables.stream("debug_log"), sink, f"{base}/checkpoint")
     query.awaitTermination()
-    mark = watermark_of(query)
-    tail = open_windows(tables("debug_log"), mark)
-    if not path_exists(spark, sink) or not path_exists(spark, f"{sink}/_spark_metadata"):
-        return tail
-    closed = spark.read.schema(tail.schema).parquet(sink)
-    return closed.unionByName(tail)
+    log = tables("debug_log")
+    if not path_exists(spark, f"{sink}/_spark_metadata"):
+        return open_windows(log, None)
+    closed = spark.read.schema(open_windows(log, None).schema).parquet(sink)
+    newest = closed.agg(F.max("window_start")).first()[0]
+    return closed.unionByName(open_windows(log, newest))
 
 
 def stream_apply_patches_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Merge customer_patches, read as a stream, into the newest customer rows."""
+    """Merge customer_patches, read as a stream, into the newest customer rows.
+
+    A start without new patches still applies those merged before to the
+    customers of now.
+    """
     tables = TableFolder(spark, folder)
     base = state or cm.run_folder(spark, "stream_apply_patches")
     customers = cm.newest_versions(tables("crm_customer"))
     stored = SnapshotTable(spark, f"{base}/base")
     stored.write(customers)
+    current, target = stored.read(customers.schema), SnapshotTable(spark, f"{base}/target")
+    before = target.latest_path()
     query = patch_stream(
-        tables.stream("customer_patches"), stored.read(customers.schema), "c_customer_sk", PATCHABLE_COLUMNS,
-        base, f"{base}/checkpoint",
+        tables.stream("customer_patches"), current, "c_customer_sk", PATCHABLE_COLUMNS, base, f"{base}/checkpoint"
     )
     query.awaitTermination()
-    return SnapshotTable(spark, f"{base}/target").read()
+    if target.latest_path() == before:
+        merge_into_target(current, "c_customer_sk", PATCHABLE_COLUMNS, base)
+    return target.read()
 
 
 __all__ = [

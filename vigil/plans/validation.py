@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigil.functions import checks as chk
 from vigil.operators import catalog as cat
@@ -21,6 +22,7 @@ from vigil.operators.validate import (
     RUN_LOG_SCHEMA,
     RunContext,
     RunOutcome,
+    TableInput,
     make_run_id,
     run_status,
     run_validation,
@@ -28,7 +30,7 @@ from vigil.operators.validate import (
     validation_summary_of,
 )
 from vigil.plans import common as cm
-from vigil.sources.store import AppendLog, VerdictStore, write_text
+from vigil.sources.store import AppendLog, VerdictStore
 from vigil.sources.tables import TableFolder
 
 CUSTOMER_COLUMNS = [
@@ -298,14 +300,12 @@ def check_custom_function_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- runs
 
 
-def _run(spark: SparkSession, folder: str, job: str, names: list[str], schema_wide: bool, rows=None):
+def _run(spark: SparkSession, folder: str, job: str, names: list[str], schema_wide: bool):
     tables = TableFolder(spark, folder)
     checks, skipped = cm.validator_checks(tables, object_name=None if schema_wide else names[0], schema_wide=schema_wide)
     if schema_wide:
         names = sorted({*names, *(c.object_name.upper() for c in checks)})
     subjects = cm.subject_tables(tables, names)
-    if rows is not None:
-        subjects = {n: type(t)(rows(n, t.df), t.key) for n, t in subjects.items()}
     base = cm.run_folder(spark, job)
     store = VerdictStore(spark, f"{base}/verdict_store")
     log = AppendLog(spark, f"{base}/run_log", RUN_LOG_SCHEMA)
@@ -314,10 +314,11 @@ def _run(spark: SparkSession, folder: str, job: str, names: list[str], schema_wi
 
 
 def validate_into(
-    spark: SparkSession, folder: str, store: VerdictStore, table: str, key: list[str] | None = None,
+    spark: SparkSession, folder: str, store: VerdictStore, table: str | None = None, key: list[str] | None = None,
     run_at: dt.datetime | None = None, run_log: AppendLog | None = None,
 ) -> RunOutcome:
-    """Validate one table of the folder and add the verdicts to ``store`` under a new run id.
+    """Validate one table of the folder, by default every tagged table of the standard
+    schema, and add the verdicts to ``store`` under a new run id.
 
     ``key`` names the columns that identify a record, by default those of the
     standard tables, else the first column.  The reports of
@@ -325,12 +326,12 @@ def validate_into(
     lacks raises ``FileNotFoundError``.
     """
     tables = TableFolder(spark, folder)
-    keys = cm.TABLE_KEYS | ({table.upper(): key} if key else {})
-    subjects = cm.subject_tables(tables, [table], keys)
-    if not subjects:
+    keys = cm.TABLE_KEYS | ({table.upper(): key} if table and key else {})
+    checks, skipped = cm.validator_checks(tables, object_name=table, schema_wide=table is None)
+    subjects = cm.subject_tables(tables, [table] if table else sorted({c.object_name.upper() for c in checks}), keys)
+    if table and not subjects:
         raise FileNotFoundError(tables.path(table))
     run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    checks, skipped = cm.validator_checks(tables, object_name=table)
     ctx = RunContext(run_id=make_run_id(run_at, unique=True), run_at=run_at)
     return run_validation(subjects, checks, skipped, cm.registry(spark), ctx, store, run_log)
 
@@ -439,21 +440,41 @@ INCREMENTAL_VALIDATE_CHANGED_SQL = VALIDATE_TABLE_RUN_SQL.replace(
 )
 
 
+MARK_SCHEMA = "table_name string, changed_until timestamp_ntz, validation_id string"
+
+
+def validate_changed(
+    spark: SparkSession, folder: str, root: str, table: str, version: str, ctx: RunContext, since: dt.datetime | None = None
+) -> RunOutcome:
+    """Validate the rows of a table whose ``version`` time is later than the last run saw.
+
+    Verdicts are added to the store under ``root``; those that the run id already has
+    stay.  The newest time seen is kept beside the store, and the next call goes on
+    from there unless it is given ``since``.  The first call validates all rows.
+    """
+    tables = TableFolder(spark, folder)
+    marks = AppendLog(spark, f"{root}/marks", T._parse_datatype_string(MARK_SCHEMA))
+    since = since or marks.read().where(F.col("table_name") == table.upper()).agg(F.max("changed_until")).first()[0]
+    rows = tables(table)
+    # The upper bound keeps rows that arrive during the run for the next one.
+    until = rows.agg(F.max(version)).first()[0]
+    changed = rows.where(F.lit(True) if since is None else F.col(version) > F.lit(since).cast("timestamp_ntz"))
+    if until is not None:
+        changed = changed.where(F.col(version) <= F.lit(until).cast("timestamp_ntz"))
+    checks, skipped = cm.validator_checks(tables, object_name=table)
+    subjects = {table.upper(): TableInput(changed, cm.TABLE_KEYS.get(table.upper(), rows.columns[:1]))}
+    store, log = VerdictStore(spark, f"{root}/verdict_store"), AppendLog(spark, f"{root}/run_log", RUN_LOG_SCHEMA)
+    outcome = run_validation(subjects, checks, skipped, cm.registry(spark), ctx, store, log, add=True)
+    if until is not None:
+        marks.append(spark.createDataFrame([(table.upper(), max(until, since or until), ctx.run_id)], MARK_SCHEMA))
+    return outcome
+
+
 def incremental_validate_changed_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate only customer rows changed since the previous run's high-water mark.
+    """Validate only customer rows changed since the previous run.
 
-    The filter on ``updated_at`` reaches the Parquet scan; after the run the
-    new high-water mark (newest ``updated_at`` seen) is stored beside the
-    verdict store for the next night.
+    The filter on ``updated_at`` reaches the Parquet scan.
     """
-    since = F.lit(INCREMENTAL_SINCE).cast("timestamp_ntz")
-    outcome, base = _run(
-        spark, folder, "incremental_validate_changed", [cm.CUSTOMER], schema_wide=False,
-        rows=lambda name, df: df.where(F.col("updated_at") > since),
-    )
-    mark = (
-        TableFolder(spark, folder)("crm_customer").where(F.col("updated_at") > since)
-        .agg(F.max("updated_at").alias("m")).first()["m"]
-    )
-    write_text(spark, f"{base}/high_water_mark.txt", str(mark) if mark is not None else INCREMENTAL_SINCE)
-    return outcome.verdicts
+    base = cm.run_folder(spark, "incremental_validate_changed")
+    since = dt.datetime.fromisoformat(INCREMENTAL_SINCE)
+    return validate_changed(spark, folder, base, cm.CUSTOMER, "updated_at", cm.run_context(), since).verdicts

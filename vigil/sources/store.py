@@ -85,17 +85,21 @@ class VerdictStore:
 
     Writing a run replaces only that run's partition, so a retried or resumed
     run ends with exactly one verdict set and other runs stay untouched.
+
+    ``earlier`` are verdicts kept elsewhere, which the store begins with: they are
+    read together with its own and never copied or changed.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, earlier: DataFrame | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self.earlier = earlier
 
-    def write_run(self, verdicts: DataFrame) -> None:
-        """Replace the partitions of the run ids present in ``verdicts``."""
+    def write_run(self, verdicts: DataFrame, add: bool = False) -> None:
+        """Replace the partitions of the run ids present in ``verdicts``, or ``add`` to them."""
         (
             verdicts.select(*VERDICT_COLUMNS)
-            .write.mode("overwrite")
+            .write.mode("append" if add else "overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("validation_id")
             .parquet(self.path)
@@ -111,13 +115,13 @@ class VerdictStore:
 
     def read(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], VERDICT_SCHEMA)
+            return self.spark.createDataFrame([], VERDICT_SCHEMA) if self.earlier is None else self.earlier.select(*VERDICT_COLUMNS)
         df = (
             self.spark.read.schema(VERDICT_SCHEMA)
             .option("basePath", self.path)
             .parquet(self.path)
-        )
-        return df.select(*VERDICT_COLUMNS)
+        ).select(*VERDICT_COLUMNS)
+        return df if self.earlier is None else self.earlier.select(*VERDICT_COLUMNS).unionByName(df)
 
     def read_run(self, run_id: str) -> DataFrame:
         """One run's verdicts; the filter prunes to that partition."""

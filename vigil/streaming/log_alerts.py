@@ -5,7 +5,9 @@ within that delay.  In append mode each window is emitted once, when the
 watermark has passed its end and it can no longer change.  When a bounded
 stream ends, the windows still open (inside the watermark delay) are
 computed from the tail of the input with the same aggregate, so the final
-result covers every window.
+result covers every window.  The tail begins after the newest window in the
+sink: windows close in order of time, so it also holds after a restart that
+found nothing new.
 """
 
 from __future__ import annotations
@@ -48,21 +50,8 @@ def alert_stream(
     return writer.start()
 
 
-def watermark_of(query: StreamingQuery) -> dt.datetime | None:
-    """The event-time watermark the query reached (UTC wall clock)."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    return dt.datetime.strptime(mark.replace("Z", ""), "%Y-%m-%dT%H:%M:%S.%f")
-
-
-def open_windows(log: DataFrame, watermark: dt.datetime | None) -> DataFrame:
-    """Windows not yet closed at ``watermark``: those ending after it."""
-    if watermark is None:
+def open_windows(log: DataFrame, newest_closed: dt.datetime | None) -> DataFrame:
+    """Windows after the newest closed one; all of them when none is closed."""
+    if newest_closed is None:
         return alert_windows(log)
-    start = watermark.replace(minute=0, second=0, microsecond=0)
-    if start + dt.timedelta(hours=1) <= watermark:
-        start = start + dt.timedelta(hours=1)
-    tail = log.where(F.col("log_timestamp") >= F.lit(start))
-    return alert_windows(tail).where(F.col("window_start") >= F.lit(start))
+    return alert_windows(log.where(F.col("log_timestamp") >= F.lit(newest_closed + dt.timedelta(hours=1)).cast("timestamp_ntz")))

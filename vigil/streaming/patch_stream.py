@@ -23,6 +23,17 @@ WINNER_SCHEMA = T.StructType(
 )
 
 
+def merge_into_target(base: DataFrame, key: str, columns: dict[str, T.DataType], root: str) -> None:
+    """Apply the winners kept under ``root`` to ``base``; write the merged table and the quarantine."""
+    spark = base.sparkSession
+    winners_table = SnapshotTable(spark, f"{root}/winners")
+    kept = winners_table.latest_path() is not None
+    winners = winners_table.read(WINNER_SCHEMA) if kept else spark.createDataFrame([], WINNER_SCHEMA)
+    merged, rejected = apply_winners(base, winners, key, columns)
+    SnapshotTable(spark, f"{root}/quarantine").write(rejected)
+    SnapshotTable(spark, f"{root}/target").write(merged)
+
+
 def patch_stream(
     patches: DataFrame, base: DataFrame, key: str, columns: dict[str, T.DataType], root: str, checkpoint: str,
     available_now: bool = True,
@@ -30,18 +41,13 @@ def patch_stream(
     """Start merging ``patches`` into ``base``; tables are kept under ``root``."""
     spark = patches.sparkSession
     winners_table = SnapshotTable(spark, f"{root}/winners")
-    target_table = SnapshotTable(spark, f"{root}/target")
-    quarantine_table = SnapshotTable(spark, f"{root}/quarantine")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = patch_winners(batch, key)
         if winners_table.latest_path() is not None:
             fresh = merge_winners(winners_table.read(WINNER_SCHEMA), fresh, key)
         winners_table.write(fresh)
-        winners = winners_table.read(WINNER_SCHEMA)
-        merged, rejected = apply_winners(base, winners, key, columns)
-        quarantine_table.write(rejected)
-        target_table.write(merged)
+        merge_into_target(base, key, columns, root)
 
     writer = patches.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
