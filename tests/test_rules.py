@@ -1,6 +1,7 @@
 """Rules with any operator, and tables brought under new rules.  All rows are made up for the tests."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,3 +86,10 @@ def test_onboarding(spark, sf, tmp_path):
     assert sorted((r.code, r.region) for r in runs[0].cleaned.collect()) == [("k1", "north"), ("k2", "north"), ("k3", None), ("k4", "elsewhere")]
     assert len({r.run_id for r in runs}) == 2 and sorted(store.run_ids()) == sorted(r.run_id for r in runs)
     assert {r.record_id for r in store.read_run(runs[1].run_id).collect()} == {"k1", "k2", "k3", "k4", "ERROR"}
+
+
+def test_preview_names_the_records_that_change(spark, odd):
+    counts, changed = rules.preview_rules(spark, odd, rules.PROPOSED_RULES, ["crm_customer", "crm_address"])
+    told = {(r.table_name, r.column_name, r.rule_code): (r.newly_failing, r.no_longer_failing) for r in counts.collect()}
+    found = Counter((r.table_name, r.column_name, r.rule_code, r.fails_after) for r in changed.collect())
+    assert told and told == {k: (found[*k, True], found[*k, False]) for k in told}

@@ -1,5 +1,6 @@
 """Gates, corrections and merges on customers, by the laws they keep and against plain Python."""
 
+import datetime as dt
 from collections import defaultdict
 
 import pytest
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.test_similarity import lcs
 from vigil.operators import entity
+from vigil.operators.catalog import Check
 from vigil.operators.prepare import Correction, patch_rows
-from vigil.operators.versions import gate
+from vigil.operators.versions import due_checks, gate
 from vigil.plans import cleaning, matching, versions
 from vigil.plans import common as cm
 from vigil.sources.tables import TableFolder
@@ -83,3 +85,19 @@ def test_merged_customers_cover_all_keys(spark, request, where):
     pairs = matching.fuzzy_duplicate_customers_job(spark, folder).select("sk_a", "sk_b").collect()
     survivors = {r[0] for r in merged.select("surviving_sk").collect()}
     assert pairs and not any(b in survivors for _, b in pairs)
+
+
+def test_only_changed_columns_make_checks_due(spark):
+    # Made-up customers: 1 checked after its last change, 2 changed since, 3 never checked, 4 changed in another column.
+    day = lambda d: dt.datetime(2025, 1, d)
+    people = [(1, "a", "x", day(1)), (2, "a", "x", day(1)), (2, None, "x", day(9)), (3, "a", "x", day(1)), (4, "a", "x", day(1)), (4, "a", "y", day(9)), (4, "a", "y", day(9))]
+    seen = [("1", day(5)), ("2", day(5)), ("4", day(5))]
+    results = spark.createDataFrame(
+        [("NAME", "R1", r, t, e) for r, t in seen for e in (None,)] + [("NAME", "R1", "3", day(20), "broken")],
+        "column_name string, rule_code string, record_id string, validation_timestamp timestamp_ntz, error_message string",
+    )
+    frame = spark.createDataFrame(people, "sk bigint, name string, city string, v timestamp_ntz")
+    checks = [Check("P", "NAME", "T", "R1", "FUNCTION", "NOT_BLANK"), Check("P", "NAME", "T", "R2", "FUNCTION", "UNKNOWN")]
+    due = due_checks(frame, "sk", "v", results, checks, cm.registry(spark), cm.run_context())
+    assert sorted(map(tuple, due.collect())) == [(2, "NAME", "R1", day(9), day(5), False), (3, "NAME", "R1", day(1), None, True)]
+    assert due_checks(frame, "sk", "v", results, [], cm.registry(spark), cm.run_context()).count() == 0

@@ -382,6 +382,42 @@ def resume_validation(
     return run_validation(tables, checks, skipped, registry, ctx, store, run_log), restarted
 
 
+def failing_changes(
+    df: DataFrame, table_name: str, key: list[str], before: list[Check], after: list[Check],
+    bindings: list[tuple[str, str]], registry: CheckRegistry, ctx: RunContext,
+) -> tuple[DataFrame, DataFrame]:
+    """What a change of rules does to a table: counts per binding, and the rows concerned.
+
+    ``bindings`` are (column, rule code) pairs; ``before`` and ``after`` hold their checks
+    under the old and the new rules, if they have one.  A row fails if its check is
+    false.  A binding without a check, or with one that cannot be evaluated, fails none.
+    The second table has a row for each record that starts or stops failing a check.
+    """
+    sides = []
+    for checks in (before, after):
+        planned, _ = plan_checks(df, checks, registry, ctx)
+        sides.append({(c.column_name.upper(), c.rule_code): (c, told) for c, told in planned})
+    fails = [
+        F.coalesce(~side[b][1].cast("boolean"), F.lit(False)).alias(f"{name}{i}") if b in side else F.lit(False).alias(f"{name}{i}")
+        for name, side in zip("ba", sides) for i, b in enumerate(bindings)
+    ]
+    functions = [{(c.column_name.upper(), c.rule_code): c.function_name for c in checks} for checks in (before, after)]
+    told = df.select(record_id(key).alias("record_id"), *fails)
+    sums, rows, changes = [], [], []
+    for i, (column, code) in enumerate(bindings):
+        old, new = F.col(f"b{i}"), F.col(f"a{i}")
+        name = [F.lit(table_name.upper()).alias("table_name"), F.lit(column).alias("column_name"), F.lit(code).alias("rule_code")]
+        counts = {"failing_before": old, "failing_after": new, "newly_failing": new & ~old, "no_longer_failing": old & ~new}
+        sums += [F.count_if(c).alias(f"{n}{i}") for n, c in counts.items()]
+        rows.append(F.struct(
+            *name, *[F.lit(f.get((column, code))).cast("string").alias(f"function_{n}") for n, f in zip(("before", "after"), functions)],
+            *[F.col(f"{n}{i}").alias(n) for n in counts],
+        ))
+        changes.append(F.struct(*name, old.alias("failed_before"), new.alias("fails_after")))
+    changed = told.select("record_id", F.inline(F.array(*changes))).where("failed_before != fails_after")
+    return told.agg(*sums).select(F.inline(F.array(*rows))), changed
+
+
 def validation_summary_of(verdicts: DataFrame) -> DataFrame:
     """Total, valid, invalid and error verdicts per table, column and rule."""
     no_error = F.col("error_message").isNull()

@@ -138,3 +138,42 @@ def repair_effect(
         "valid_after:bigint,invalid_before:bigint,invalid_after:bigint,fixed_records:bigint>>"
     )
     return told.agg(*counts).select(F.inline(F.array(*rows) if rows else empty))
+
+
+def due_checks(
+    df: DataFrame, key: str, version: str, results: DataFrame, checks: list[Check], registry: CheckRegistry, ctx: RunContext
+) -> DataFrame:
+    """Checks without a verdict since the checked column took its current value, with their result now.
+
+    ``df`` holds the versions of the records, ``results`` this table's verdicts so far.
+    A later version that leaves a column alone makes none of its checks due, nor does the
+    passing of time.  Checks are worked out before the shuffle; one row a record and one
+    a checked record id meet in the join.  Checks that cannot be evaluated are left out.
+    """
+    planned, _ = plan_checks(df, list({(c.column_name.upper(), c.rule_code): c for c in checks}.values()), registry, ctx)
+    fields = {f.name.upper(): f for f in df.schema}
+    texts = [value_as_text(F.col(fields[c.column_name.upper()].name), fields[c.column_name.upper()].dataType) for c, _ in planned]
+    told = F.array(*[expression.cast("boolean") for _, expression in planned]).cast("array<boolean>")
+    row = F.struct(F.array(*texts).cast("array<string>").alias("texts"), told.alias("told"))
+    versions = df.groupBy(key, version).agg(F.max(row).alias("row")).select(key, version, "row.*")
+    stepped = versions.withColumn("before", F.lag("texts").over(Window.partitionBy(key).orderBy(version)))
+    since, last, due = [], [], []
+    for i, (check, _) in enumerate(planned):
+        moved = F.col("before").isNull() | ~F.col("before")[i].eqNullSafe(F.col("texts")[i])
+        since.append(F.max(F.when(moved, F.col(version))).alias(f"since{i}"))
+        own = (F.upper("column_name") == check.column_name.upper()) & (F.col("rule_code") == check.rule_code)
+        last.append(F.max(F.when(own, F.col("validation_timestamp"))).alias(f"last{i}"))
+        due.append(F.struct(
+            F.lit(check.column_name.upper()).alias("column_name"), F.lit(check.rule_code).alias("rule_code"),
+            F.col(f"since{i}").alias("value_since"), F.col(f"last{i}").alias("last_checked_at"), F.col("told")[i].alias("is_valid"),
+        ))
+    empty = F.array().cast(
+        "array<struct<column_name:string,rule_code:string,value_since:timestamp_ntz,last_checked_at:timestamp_ntz,is_valid:boolean>>"
+    )
+    records = stepped.groupBy(key).agg(F.max_by("told", version).alias("told"), *since)
+    checked = results.where(F.col("error_message").isNull()).groupBy("record_id").agg(F.count(F.lit(1)).alias("n"), *last)
+    return (
+        records.join(checked, F.col(key).cast("string") == F.col("record_id"), "left")
+        .select(key, F.inline(F.array(*due) if due else empty))
+        .where(F.col("last_checked_at").isNull() | (F.col("last_checked_at") < F.col("value_since")))
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,20 @@ from vigil.operators.validate import (
     RUN_LOG_SCHEMA,
     RunContext,
     TableInput,
+    failing_changes,
     make_run_id,
     run_validation,
     validation_summary_of,
 )
 from vigil.plans import common as cm
-from vigil.plans.validation import CURRENT_TAGS_SQL_PART, VALIDATOR_RULES_SQL_PART
+from vigil.plans.validation import (
+    ADDRESS_COLUMNS,
+    CHECK_FUNCTION_SQL_PART,
+    CURRENT_TAGS_SQL_PART,
+    CUSTOMER_COLUMNS,
+    VALIDATOR_RULES_SQL_PART,
+    _value_case,
+)
 from vigil.session import stored
 from vigil.sources.store import AppendLog, SnapshotTable, VerdictStore
 from vigil.sources.tables import TableFolder
@@ -209,3 +218,78 @@ def rule_version_usage_job(spark: SparkSession, folder: str) -> DataFrame:
     """For every run of the history and every rule: the version in force and its verdicts."""
     tables = TableFolder(spark, folder)
     return cat.rule_version_usage(tables("validation_results"), tables("check_rules"))
+
+
+# ------------------------------------------------------------ a change of rules
+
+
+@dataclass(frozen=True)
+class ProposedRule:
+    """A rule that would take the place of every rule with its code."""
+
+    rule_code: str
+    function_name: str
+    active: bool = True
+
+
+PROPOSED_RULES = [
+    ProposedRule("R001", "IS_EMAIL"), ProposedRule("R006", "NOT_BLANK"), ProposedRule("R007", "NOT_BLANK"),
+    ProposedRule("R009", "NOT_BLANK"), ProposedRule("R002", "MAX_ONE_YEAR_OLD", active=False),
+]
+
+_PROPOSED = ", ".join(f"('{r.rule_code}', '{r.function_name}', {r.active})" for r in PROPOSED_RULES)
+
+
+def _failing_sql(function: str) -> str:
+    return f"known AND coalesce(NOT ({CHECK_FUNCTION_SQL_PART.replace('k.function_name', f'k.{function}')}), false)"
+
+
+RULE_CHANGE_PREVIEW_SQL = "WITH " + ",".join([CURRENT_TAGS_SQL_PART, VALIDATOR_RULES_SQL_PART]) + f""",
+proposed AS (SELECT * FROM (VALUES {_PROPOSED}) p(rule_code, function_name, active)),
+pairs AS (
+  SELECT DISTINCT b.obj, b.col, b.rule_code, r.function_name AS function_before, CASE WHEN p.active THEN p.function_name END AS function_after
+  FROM bindings b JOIN proposed p ON p.rule_code = b.rule_code LEFT JOIN v_rules r ON r.rule_code = b.rule_code AND r.active
+  WHERE b.rule_set = 'VALIDATOR' AND b.db = 'CRM_DB' AND b.sch = 'CORE'),
+vals AS (
+  SELECT p.*, {_value_case("c", CUSTOMER_COLUMNS, "p")} AS v, p.col IN {tuple(c.upper() for c in CUSTOMER_COLUMNS)} AS known
+  FROM crm_customer c JOIN pairs p ON p.obj = 'CRM_CUSTOMER'
+  UNION ALL
+  SELECT p.*, {_value_case("a", ADDRESS_COLUMNS, "p")} AS v, p.col IN {tuple(c.upper() for c in ADDRESS_COLUMNS)} AS known
+  FROM crm_address a JOIN pairs p ON p.obj = 'CRM_ADDRESS'),
+told AS (SELECT *, {_failing_sql("function_before")} AS b, {_failing_sql("function_after")} AS a FROM vals k)
+SELECT obj AS table_name, col AS column_name, rule_code, function_before, function_after, count(*) FILTER (WHERE b) AS failing_before,
+  count(*) FILTER (WHERE a) AS failing_after, count(*) FILTER (WHERE a AND NOT b) AS newly_failing,
+  count(*) FILTER (WHERE b AND NOT a) AS no_longer_failing
+FROM told GROUP BY ALL"""
+
+
+def preview_rules(spark: SparkSession, folder: str, proposed: list[ProposedRule], names: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Dry run of new rules on the named tables: counts per binding, and the records that
+    start or stop failing, as written.  Rule tables and verdicts stay as they are."""
+    tables = TableFolder(spark, folder)
+    codes = [r.rule_code for r in proposed]
+    old = tables("check_rules")
+    new = spark.createDataFrame([(r.rule_code, r.function_name, None, r.active, cm.AS_OF) for r in proposed], old.schema)
+    rules = old.where(~F.col("rule_code").isin(codes)).unionByName(new)
+    sides = []
+    for catalog in (cm.catalog_of(tables), cat.rule_catalog(rules, tables("lov_rules"))):
+        resolved = cat.resolve_bindings(cat.binding_rows(tables("column_tags")), catalog).where(F.col("rule_code").isin(codes))
+        sides.append(cat.collect_checks(resolved, cat.VALIDATOR, database=cm.SCHEMA_DATABASE, schema=cm.SCHEMA_NAME))
+    counts, changed = [], []
+    for name, table in cm.subject_tables(tables, names).items():
+        own = [[c for c in side if c.object_name.upper() == name] for side in (sides[0][0], sides[1][0], sides[0][1])]
+        bindings = sorted({(b.column_name.upper(), b.rule_code) for b in own[0] + own[2]})
+        if bindings:
+            told = failing_changes(table.df, name, table.key, own[0], own[1], bindings, cm.registry(spark), cm.run_context())
+            counts.append(told[0])
+            changed.append(told[1])
+    if not counts:
+        raise ValueError("no column of these tables has a rule with a proposed code")
+    target = SnapshotTable(spark, f"{cm.run_folder(spark, 'preview_rules')}/changed_records")
+    target.write(reduce(DataFrame.unionByName, changed))
+    return reduce(DataFrame.unionByName, counts), target.read()
+
+
+def rule_change_preview_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows would start or stop failing under the proposed rules."""
+    return preview_rules(spark, folder, PROPOSED_RULES, [cm.CUSTOMER, cm.ADDRESS])[0]

@@ -6,11 +6,13 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigil.operators import versions as vs
 from vigil.operators.pipeline import dedup_by_key
-from vigil.operators.validate import RUN_LOG_SCHEMA, run_log_rows
+from vigil.operators.validate import RUN_LOG_SCHEMA, RunContext, make_run_id, run_log_rows
 from vigil.plans import common as cm
+from vigil.plans.reporting import RECORD_IDS_SINCE
 from vigil.plans.validation import (
     CHECK_FUNCTION_SQL_PART,
     CURRENT_TAGS_SQL_PART,
@@ -20,7 +22,8 @@ from vigil.plans.validation import (
     VALIDATOR_RULES_SQL_PART,
     _value_case,
 )
-from vigil.sources.store import AppendLog, SnapshotTable
+from vigil.session import stored
+from vigil.sources.store import AppendLog, SnapshotTable, VerdictStore
 from vigil.sources.tables import TableFolder
 
 _WITH_CHECKS = "WITH " + ",".join([CURRENT_TAGS_SQL_PART, VALIDATOR_RULES_SQL_PART, OK_VALIDATOR_CHECKS_SQL_PART])
@@ -128,3 +131,39 @@ def validate_after_repair_job(spark: SparkSession, folder: str) -> DataFrame:
     return vs.repair_effect(
         tables("crm_customer"), cm.CUSTOMER, "c_customer_sk", validator, lists + patterns, cm.registry(spark), cm.run_context()
     )
+
+
+# ----------------------------------------------------------------- due checks
+
+CATCH_UP_VALIDATION_SQL = _WITH_CHECKS + f""",
+vals AS (
+  SELECT c.c_customer_sk, c.updated_at, kk.*, {_value_case("c", CUSTOMER_COLUMNS, "kk")} AS v
+  FROM (SELECT DISTINCT * FROM crm_customer) c JOIN (SELECT DISTINCT obj, col, rule_code, function_name FROM ok_checks) kk ON {_KNOWN_CHECKS}),
+steps AS (
+  SELECT *, row_number() OVER w = 1 OR lag(v) OVER w IS DISTINCT FROM v AS moved, max(updated_at) OVER (PARTITION BY c_customer_sk) AS newest
+  FROM vals WINDOW w AS (PARTITION BY c_customer_sk, col, rule_code ORDER BY updated_at)),
+since AS (SELECT c_customer_sk, col, rule_code, max(updated_at) FILTER (WHERE moved) AS value_since FROM steps GROUP BY ALL),
+seen AS (
+  SELECT column_name, rule_code, record_id, max(validation_timestamp) AS last_checked_at FROM validation_results
+  WHERE table_name = 'CRM_CUSTOMER' AND error_message IS NULL AND validation_timestamp >= TIMESTAMP '{RECORD_IDS_SINCE}' GROUP BY ALL)
+SELECT k.c_customer_sk, k.col AS column_name, k.rule_code, s.value_since, l.last_checked_at, {CHECK_FUNCTION_SQL_PART} AS is_valid
+FROM steps k JOIN since s ON s.c_customer_sk = k.c_customer_sk AND s.col = k.col AND s.rule_code = k.rule_code
+LEFT JOIN seen l ON l.column_name = k.col AND l.rule_code = k.rule_code AND l.record_id = CAST(k.c_customer_sk AS VARCHAR)
+WHERE k.updated_at = k.newest AND (l.last_checked_at IS NULL OR l.last_checked_at < s.value_since)"""
+
+
+def catch_up_validation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the customer checks that are due and add their verdicts to the history under a new run id."""
+    tables = TableFolder(spark, folder)
+    history = tables("validation_results")
+    checks, _ = cm.validator_checks(tables, cm.CUSTOMER)
+    ctx = RunContext(run_id=make_run_id(cm.AS_OF, unique=True), run_at=cm.AS_OF)
+    known = history.where((F.col("table_name") == cm.CUSTOMER) & (F.col("validation_timestamp") >= F.lit(RECORD_IDS_SINCE).cast("timestamp_ntz")))
+    due = stored(vs.due_checks(tables("crm_customer"), "c_customer_sk", "updated_at", known, checks, cm.registry(spark), ctx))
+    store = VerdictStore(spark, f"{cm.run_folder(spark, 'catch_up_validation')}/verdict_store", earlier=history)
+    store.write_run(due.select(
+        F.lit(ctx.run_id).alias("validation_id"), F.lit(cm.CUSTOMER).alias("table_name"), "column_name", "rule_code",
+        F.col("c_customer_sk").cast("string").alias("record_id"), "is_valid", F.lit(None).cast("string").alias("error_message"),
+        F.lit(ctx.run_at).cast("timestamp_ntz").alias("validation_timestamp"),
+    ))
+    return due
