@@ -3,7 +3,9 @@ suggestions, duplicate keys and broken references."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import string
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,3 +144,61 @@ def orphan_refs(child: DataFrame, child_key: str, ref: str, parent: DataFrame, p
     pairs = child.where(F.col(ref).isNotNull()).groupBy(child_key, ref).agg(F.count(F.lit(1)).alias("n_rows"))
     parents = parent.select(F.col(parent_key).alias(ref)).where(F.col(ref).isNotNull())
     return pairs.join(parents, ref, "left_anti").select(child_key, ref, "n_rows")
+
+
+#: Per cent that a drafted rule needs: of rows filled, or of filled rows covered; and of filled rows per listed value.
+MOSTLY, LISTED = 95, 1
+
+_DIGITS_LETTERS = string.digits + string.ascii_uppercase + string.ascii_lowercase
+_SHAPES = "9" * 10 + "A" * 26 + "a" * 26
+
+
+def draft_rules(df: DataFrame, table_name: str) -> DataFrame:
+    """Rules that a table's own values suggest, one row each, for a user to review.
+
+    ``KEY``: every row is filled and no value repeats (text and integer columns).  The
+    others are for text: ``NOT_BLANK`` if nearly all rows are filled, ``LOV`` if a few
+    common values cover nearly all filled rows, else ``PAT`` if one shape does, digits
+    written as 9 and letters as A or a.  A value is filled if it holds more than spaces.
+    ``violating_rows`` counts the rows that would break the rule.
+
+    One scan counts rows, a second counts values; equal values are combined before they
+    are shuffled.  A list has at most a hundred values, as each has a hundredth of the rows.
+    """
+    kinds = {f.name: isinstance(f.dataType, T.StringType) for f in df.schema if isinstance(f.dataType, (T.StringType, T.IntegralType))}
+    schema = "table_name string, column_name string, kind string, allowed_values array<string>, shape string, violating_rows bigint"
+    if not kinds:
+        return df.sparkSession.createDataFrame([], schema)
+    texts = {name: F.col(f"`{name}`").cast("string") for name in kinds}
+    sizes = df.agg(F.count(F.lit(1)), *[F.count_if(F.trim(text) != "") for text in texts.values()]).first()
+    about = F.array(*[
+        F.struct(F.lit(name).alias("name"), F.lit(is_text).alias("is_text"), F.lit(n).cast("bigint").alias("filled"), texts[name].alias("value"))
+        for (name, is_text), n in zip(kinds.items(), sizes[1:])
+    ])
+    column = ["name", "is_text", "filled"]
+    values = df.select(F.inline(about)).where(F.trim("value") != "").groupBy(*column, "value").agg(F.count(F.lit(1)).alias("n"))
+    common = (F.col("n") >= 2) & (100 * F.col("n") >= LISTED * F.col("filled")) & F.col("is_text")
+    shapes = values.groupBy(*column, F.when(F.col("is_text"), F.translate("value", _DIGITS_LETTERS, _SHAPES)).alias("shape")).agg(
+        F.sum("n").alias("shaped"), F.max("n").alias("most"), F.sum(F.when(common, F.col("n")).otherwise(0)).alias("listed"),
+        F.collect_list(F.when(common, F.col("value"))).alias("values"),
+    )
+    columns = shapes.groupBy(*column).agg(
+        F.max(F.struct("shaped", "shape")).alias("top"), F.max("most").alias("most"), F.sum("listed").alias("listed"),
+        F.array_sort(F.flatten(F.collect_list(F.when(F.size("values") > 0, F.col("values"))))).alias("values"),
+    )
+    filled, rows, is_text = F.col("filled"), F.lit(sizes[0]), F.col("is_text")
+    is_list = is_text & (100 * F.col("listed") >= MOSTLY * filled)
+
+    def proposal(when: Column, kind: str, violating: Column, allowed: Column | None = None, shape: Column | None = None) -> Column:
+        return F.when(when, F.struct(
+            F.lit(kind).alias("kind"), (F.lit(None) if allowed is None else allowed).cast("array<string>").alias("allowed_values"),
+            (F.lit(None) if shape is None else shape).cast("string").alias("shape"), violating.cast("bigint").alias("violating_rows"),
+        ))
+
+    drafted = F.array_compact(F.array(
+        proposal((filled == rows) & (F.col("most") == 1), "KEY", rows - filled),
+        proposal(is_text & (100 * filled >= MOSTLY * rows), "NOT_BLANK", rows - filled),
+        proposal(is_list, "LOV", filled - F.col("listed"), allowed=F.col("values")),
+        proposal(is_text & ~is_list & (100 * F.col("top.shaped") >= MOSTLY * filled), "PAT", filled - F.col("top.shaped"), shape=F.col("top.shape")),
+    ))
+    return columns.select(F.lit(table_name.upper()).alias("table_name"), F.upper("name").alias("column_name"), F.inline(drafted))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -196,3 +198,11 @@ def apply_customer_patches_job(spark: SparkSession, folder: str) -> DataFrame:
     target = SnapshotTable(spark, f"{run}/crm_customer_patched")
     target.write(merged)
     return target.read(merged.schema)
+
+
+def draft_rules_job(
+    spark: SparkSession, folder: str, names: tuple[str, ...] = ("customer", "supplier", "part", "orders", "lineitem")
+) -> DataFrame:
+    """Rule proposals for tables that have none yet."""
+    tables = TableFolder(spark, folder)
+    return reduce(DataFrame.unionByName, [pf.draft_rules(tables(name), name) for name in names])
