@@ -440,7 +440,9 @@ INCREMENTAL_VALIDATE_CHANGED_SQL = VALIDATE_TABLE_RUN_SQL.replace(
 )
 
 
-MARK_SCHEMA = "table_name string, changed_until timestamp_ntz, validation_id string"
+MARK_SCHEMA = (
+    T.StructType().add("table_name", T.StringType()).add("changed_until", T.TimestampNTZType()).add("validation_id", T.StringType())
+)
 
 
 def validate_changed(
@@ -453,7 +455,7 @@ def validate_changed(
     from there unless it is given ``since``.  The first call validates all rows.
     """
     tables = TableFolder(spark, folder)
-    marks = AppendLog(spark, f"{root}/marks", T._parse_datatype_string(MARK_SCHEMA))
+    marks = AppendLog(spark, f"{root}/marks", MARK_SCHEMA)
     since = since or marks.read().where(F.col("table_name") == table.upper()).agg(F.max("changed_until")).first()[0]
     rows = tables(table)
     # The upper bound keeps rows that arrive during the run for the next one.
