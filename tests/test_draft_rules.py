@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.operators.profile import draft_rules
@@ -56,3 +57,10 @@ def test_drafts_of_odd_columns(spark, sf):
     assert ("T", "CODE", "PAT", None, "A999-a", 1) in got and ("T", "ANSWER", "LOV", ("no", "yes"), None, 1) in got
     assert draft_rules(df.limit(0), "t").count() == 0 and draft_rules(df.select(df.id.cast("double")), "t").count() == 0
     assert {r.table_name for r in draft_rules_job(spark, sf).collect()} == {"CUSTOMER", "SUPPLIER", "PART", "ORDERS", "LINEITEM"}
+
+
+def test_drafts_of_a_table_with_many_rows(spark):
+    # 95 times this many rows is more than a 32-bit integer holds.
+    n = 23_000_000
+    df = spark.range(n).select(F.when(F.col("id") > 0, "yes").alias("answer"))
+    assert told(draft_rules(df, "t")) == [("T", "ANSWER", "LOV", ("yes",), None, 0), ("T", "ANSWER", "NOT_BLANK", None, None, 1)]

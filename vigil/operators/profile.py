@@ -186,7 +186,7 @@ def draft_rules(df: DataFrame, table_name: str) -> DataFrame:
         F.max(F.struct("shaped", "shape")).alias("top"), F.max("most").alias("most"), F.sum("listed").alias("listed"),
         F.array_sort(F.flatten(F.collect_list(F.when(F.size("values") > 0, F.col("values"))))).alias("values"),
     )
-    filled, rows, is_text = F.col("filled"), F.lit(sizes[0]), F.col("is_text")
+    filled, rows, is_text = F.col("filled"), F.lit(sizes[0]).cast("bigint"), F.col("is_text")
     is_list = is_text & (100 * F.col("listed") >= MOSTLY * filled)
 
     def proposal(when: Column, kind: str, violating: Column, allowed: Column | None = None, shape: Column | None = None) -> Column:
