@@ -1,9 +1,10 @@
 """Reports over the verdict store: run summaries, scorecards, drill-downs,
 trends and integrity checks.
 
-All reports are aggregates with map-side partial aggregation; distinct
-counts are written as two aggregation levels so no single task sees more
-than one group's partial results.  Joins to subject tables pre-aggregate
+Reports with few groups are aggregates with map-side partial aggregation;
+those with nearly as many groups as verdicts deal the verdicts out by record
+first (``dealt``).  Distinct counts are written as two aggregation levels so
+no single task sees more than one group's partial results.  Joins to subject tables pre-aggregate
 verdicts first and join on the integer key.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.ordered import millis_between
-from vigil.operators.sizing import broadcast_within
+from vigil.operators.sizing import broadcast_within, dealt
 from vigil.operators.validate import ERROR_RECORD_ID, validation_summary_of
 
 CHECK_KEY = ["table_name", "column_name", "rule_code"]
@@ -287,7 +288,8 @@ def error_message_digest(results: DataFrame) -> DataFrame:
 def duplicate_verdicts(results: DataFrame) -> DataFrame:
     """Checks of one record stored more than once under one run id."""
     key = ["validation_id"] + CHECK_KEY + ["record_id"]
-    g = results.where(F.col("record_id") != ERROR_RECORD_ID).groupBy(*key).agg(
+    rows = results.where(F.col("record_id") != ERROR_RECORD_ID).select(*key, "is_valid")
+    g = dealt(rows, *key).groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.max(F.col("is_valid").cast("int")).alias("__max"),
         F.min(F.col("is_valid").cast("int")).alias("__min"),
