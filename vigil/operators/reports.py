@@ -115,15 +115,14 @@ def pass_rate_trend(results: DataFrame) -> DataFrame:
 def run_over_run_regressions(results: DataFrame) -> DataFrame:
     """Valid verdicts immediately followed by an invalid one, per record and check.
 
-    Copies of a verdict are dropped first by an aggregate that combines
-    map-side, so however many copies one verdict has, each task sends it
-    once; the previous verdict is then a lag per (check, record), whose
-    group holds one row per run.
+    The previous verdict is a lag per (check, record).  Copies of a verdict are
+    neighbours in that order, as it covers all columns, so a copy follows a verdict
+    like its own and adds no regression.
     """
     key = CHECK_KEY + ["record_id"]
     rows = results.where((F.col("record_id") != ERROR_RECORD_ID) & F.col("is_valid").isNotNull())
     order = ["validation_timestamp", "validation_id", "is_valid", "error_message"]
-    marked = rows.select(*key, *order).dropDuplicates()
+    marked = dealt(rows.select(*key, *order), *key)
     w = Window.partitionBy(*key).orderBy(*order)
     prev = marked.select(
         *key, "validation_id", "validation_timestamp", "is_valid",
