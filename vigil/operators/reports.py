@@ -385,11 +385,10 @@ def failure_episodes(results: DataFrame) -> DataFrame:
     Verdicts are ordered by time, run and failures first; error rows and NULL verdicts
     do not count, and copies count once.  A verdict's episode number is how often the
     record had passed before, so an episode and the pass that ends it come together in
-    one aggregate.  Copies are dropped before rows are shuffled; what meets in one task
-    is one record's verdicts on one check.
+    one aggregate.  One shuffle by record and check serves all three steps.
     """
     record = [*CHECK_KEY, "record_id"]
-    told = results.where(F.col("is_valid").isNotNull() & (F.col("record_id") != ERROR_RECORD_ID)).distinct()
+    told = dealt(results.where(F.col("is_valid").isNotNull() & (F.col("record_id") != ERROR_RECORD_ID)), *record).distinct()
     order = ["validation_timestamp", "validation_id", "is_valid"]
     passes = F.count_if("is_valid").over(Window.partitionBy(*record).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
     failed = ~F.col("is_valid")
