@@ -245,7 +245,7 @@ def customer_quality_flags(results: DataFrame, table_name: str = "CRM_CUSTOMER",
         mine = (F.col("column_name") == column) & (F.col("rule_code") == code)
         aggs.append(F.max_by(F.col("is_valid"), F.when(mine, order)).alias(name))
         aggs.append(F.max(F.when(mine, F.lit(1))).alias(f"__has_{name}"))
-    out = rows.groupBy("record_id").agg(*aggs, F.max("validation_timestamp").alias("last_checked_at"))
+    out = dealt(rows, "record_id").groupBy("record_id").agg(*aggs, F.max("validation_timestamp").alias("last_checked_at"))
     has_any = F.lit(False)
     for name, _, _ in flags:
         has_any = has_any | F.col(f"__has_{name}").isNotNull()
