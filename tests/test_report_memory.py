@@ -17,7 +17,7 @@ def verdicts(spark):
 
 
 @pytest.mark.parametrize(
-    "report", ["duplicate_verdicts", "run_over_run_regressions", "failure_episodes", "customer_quality_flags"]
+    "report", ["duplicate_verdicts", "run_over_run_regressions", "failure_episodes", "customer_quality_flags", "without_copies"]
 )
 def test_rows_are_combined_after_the_shuffle(spark, monkeypatch, report):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 50)

@@ -403,3 +403,8 @@ def failure_episodes(results: DataFrame) -> DataFrame:
             "n_failed", "fixed_at", (millis_between("fixed_at", "first.validation_timestamp") / 3_600_000).alias("hours_open"),
         )
     )
+
+
+def without_copies(results: DataFrame) -> DataFrame:
+    """Every distinct verdict row once; rows that differ in any column all stay."""
+    return dealt(results, *results.columns).dropDuplicates()
