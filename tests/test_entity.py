@@ -128,9 +128,9 @@ def test_fuzzy_duplicates_hot_block(spark):
     df = spark.createDataFrame(people, "k long, blk int, fn string, ln string")
     want = _brute_pairs(people)
     assert len(want) > 100
-    for hot_pairs in (10_000, 0, 10**9):
-        got = {tuple(r) for r in fuzzy_duplicates(df, "k", ["blk"], "fn", "ln", 90, hot_pairs).collect()}
-        assert got == want, hot_pairs
+    for hot_pairs, small_block in ((10_000, 0), (0, 0), (10**9, 0), (10_000, 60), (10_000, 1_000)):
+        got = [tuple(r) for r in fuzzy_duplicates(df, "k", ["blk"], "fn", "ln", 90, hot_pairs, small_block).collect()]
+        assert set(got) == want and len(got) == len(want), (hot_pairs, small_block)
 
 
 def test_components_of_long_chain_and_hot_contact(spark):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.functions.similarity import similarity_score
+from vigil.operators.sizing import broadcast_within
 from vigil.session import stored
 
 PLACEHOLDER_EMAILS = ["noreply@example.com"]
@@ -92,6 +93,9 @@ def contact_clusters(df: DataFrame, key: str, email: str, phone: str) -> DataFra
 # (pigeonhole).  So every qualifying pair shares a join key (block, la,
 # segment number, segment text): candidates come from an equi-join, not
 # from all pairs of a block, and the exact score decides.
+#
+# A name has a dozen such keys or more, so they are made only in blocks of
+# many names.  In other blocks each name meets all others, a bounded number.
 
 
 def _partner_lengths(la: int, threshold: int) -> range:
@@ -161,22 +165,26 @@ def _probes(
 #: this is hot: its pairs must also share a last-name key.
 HOT_GROUP_PAIRS = 10_000
 
+#: Blocks of up to this many distinct names compare them all.
+SMALL_BLOCK_NAMES = 1_000
 
-def _similar_names(
-    people: DataFrame, key: str, block: list[str], first: str, last: str, threshold: int, hot_pairs: int
-) -> tuple[DataFrame, DataFrame]:
-    """Normalised people (k, block, fn, ln), and pairs of distinct names a < b of a block that pass."""
-    rows = people.where(F.col(first).isNotNull() & F.col(last).isNotNull())
-    for b in block:
-        rows = rows.where(F.col(b).isNotNull())
-    norm = stored(rows.select(
-        F.col(key).alias("k"), *[F.col(b) for b in block],
-        F.lower(F.trim(F.col(first))).alias("fn"), F.lower(F.trim(F.col(last))).alias("ln"),
-    ))
-    names = stored(norm.select(*block, "fn", "ln").distinct().select(
-        *block, F.struct("fn", "ln").alias("t"), "fn", "ln",
-        F.length("fn").alias("flen"), F.length("ln").alias("llen"),
-    ))
+
+def _may_pass(a: str, b: str, threshold: int) -> Column:
+    """False where lengths or the edit distance, which is at most the indel distance, rule out the threshold."""
+    x, y, need = F.col(a), F.col(b), 2 * threshold - 1
+    total = F.length(x) + F.length(y)
+    return (400 * F.least(F.length(x), F.length(y)) >= need * total) & (200 * F.levenshtein(x, y) <= (200 - need) * total)
+
+
+def _all_pairs(names: DataFrame, block: list[str], threshold: int) -> DataFrame:
+    """Pairs a < b of a block's names that may pass."""
+    sides = [names.select(*block, F.col("t").alias(x), F.col("fn").alias(f"fn_{x}"), F.col("ln").alias(f"ln_{x}")) for x in "ab"]
+    near = _may_pass("fn_a", "fn_b", threshold) & _may_pass("ln_a", "ln_b", threshold)
+    return sides[0].join(sides[1], block).where(near & (F.col("a") < F.col("b"))).select(*block, "a", "b")
+
+
+def _segment_pairs(names: DataFrame, block: list[str], threshold: int, hot_pairs: int) -> DataFrame:
+    """Pairs a < b of a block's names that share a first-name key, in hot groups a last-name key too."""
     max_len = names.agg(F.greatest(F.max("flen"), F.max("llen"))).first()[0] or 0
     # Per-length bounds for every name length present, as array literals.
     lengths = range(max_len + 1)
@@ -207,12 +215,39 @@ def _similar_names(
     hot_x = _segments(index.where(F.col("hot")).select(*fkey, "x", "ln", "llen"), "ln", "llen", tau, tuple(lkey))
     hot_y = _probes(probe.where(F.col("hot")).select(*fkey, "y", "ln", "llen"), "ln", "llen", tau, lo, hi, tuple(lkey))
     warm = hot_x.join(hot_y, [*fkey, *lkey]).select(*block, "x", "y")
-    cand = (
+    return (
         cold.unionByName(warm)
         .where(F.col("x") != F.col("y"))
         .select(*block, F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
     )
+
+
+def _similar_names(
+    people: DataFrame, key: str, block: list[str], first: str, last: str, threshold: int, hot_pairs: int, small_block: int
+) -> tuple[DataFrame, DataFrame]:
+    """Normalised people (k, block, fn, ln), and pairs of distinct names a < b of a block that pass."""
+    rows = people.where(F.col(first).isNotNull() & F.col(last).isNotNull())
+    for b in block:
+        rows = rows.where(F.col(b).isNotNull())
+    norm = stored(rows.select(
+        F.col(key).alias("k"), *[F.col(b) for b in block],
+        F.lower(F.trim(F.col(first))).alias("fn"), F.lower(F.trim(F.col(last))).alias("ln"),
+    ))
+    names = stored(norm.select(*block, "fn", "ln").distinct().select(
+        *block, F.struct("fn", "ln").alias("t"), "fn", "ln",
+        F.length("fn").alias("flen"), F.length("ln").alias("llen"),
+    ))
+    large = stored(names.groupBy(*block).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > small_block).select(*block))
+    if large.isEmpty():
+        cand = _all_pairs(names, block, threshold)
+    else:
+        large = broadcast_within(large)
+        cand = _all_pairs(names.join(large, block, "left_anti"), block, threshold).unionByName(
+            _segment_pairs(names.join(large, block, "left_semi"), block, threshold, hot_pairs)
+        )
+    # Stored, so that the costly score runs on candidates only and not within their join.
+    cand = stored(cand)
     scored = cand.select(
         *block, "a", "b",
         similarity_score(F.col("a.fn"), F.col("b.fn"), empty_pair=100).alias("first_score"),
@@ -223,7 +258,7 @@ def _similar_names(
 
 def fuzzy_duplicates(
     people: DataFrame, key: str, block: list[str], first: str, last: str, threshold: int = 90,
-    hot_pairs: int = HOT_GROUP_PAIRS,
+    hot_pairs: int = HOT_GROUP_PAIRS, small_block: int = SMALL_BLOCK_NAMES,
 ) -> DataFrame:
     """Pairs of keys a < b in the same block whose first and last names both
     score at least ``threshold`` (trimmed, lower-cased; two empty names score
@@ -231,15 +266,16 @@ def fuzzy_duplicates(
 
     Rows with identical normalised names in a block pair up by an equi-join
     (every such pair qualifies with 100 and 100).  Distinct names are paired
-    from distinct (block, first, last) tuples: every qualifying pair shares a
+    from distinct (block, first, last) tuples.  A block of up to ``small_block``
+    of them compares all.  In a larger one, every qualifying pair shares a
     first-name key (a segment of one first name found in the other).  A key
     group whose pair count stays within ``hot_pairs`` pairs its members
     directly.  In a hot group (a common first name in a large block) the
     members must also share a last-name key, the same segment test on the
     last names, so a common first name never pairs with every last name.
-    Both paths are exact; the scores decide.
+    All paths are exact; the scores decide.
     """
-    norm, scored = _similar_names(people, key, block, first, last, threshold, hot_pairs)
+    norm, scored = _similar_names(people, key, block, first, last, threshold, hot_pairs, small_block)
     side_a = norm.select(*block, F.struct("fn", "ln").alias("a"), F.col("k").alias("k_a"))
     side_b = norm.select(*block, F.struct("fn", "ln").alias("b"), F.col("k").alias("k_b"))
     across = scored.join(side_a, [*block, "a"]).join(side_b, [*block, "b"]).select(
@@ -257,7 +293,7 @@ def fuzzy_duplicates(
 
 def duplicate_groups(
     people: DataFrame, key: str, block: list[str], first: str, last: str, threshold: int = 90,
-    hot_pairs: int = HOT_GROUP_PAIRS,
+    hot_pairs: int = HOT_GROUP_PAIRS, small_block: int = SMALL_BLOCK_NAMES,
 ) -> DataFrame:
     """Groups that the pairs of ``fuzzy_duplicates`` link, directly or through others.
 
@@ -265,7 +301,7 @@ def duplicate_groups(
     group.  People with the same names are linked through one of them, so the links
     grow with the people and not with the pairs.
     """
-    norm, scored = _similar_names(people, key, block, first, last, threshold, hot_pairs)
+    norm, scored = _similar_names(people, key, block, first, last, threshold, hot_pairs, small_block)
     names = stored(norm.groupBy(*block, F.struct("fn", "ln").alias("name")).agg(F.min("k").alias("one"), F.count(F.lit(1)).alias("n")))
     same = (
         norm.select(*block, F.struct("fn", "ln").alias("name"), F.col("k").alias("node"))
