@@ -145,3 +145,14 @@ def test_components_of_long_chain_and_hot_contact(spark):
     got = {r["node"]: r["label"] for r in connected_components(df).collect()}
     want = {n: 0 for n in range(400)} | {1000 + i: 1000 for i in range(300)} | {2000 + i: 2000 + i for i in range(20)}
     assert got == want
+
+
+def test_records_that_stand_alone_are_not_aggregated(spark):
+    from vigil.operators.entity import merge_groups
+
+    people = spark.createDataFrame([(1, "Ann", 5), (2, " ", 6)], "k long, name string, v int")
+    none = spark.range(1).selectExpr("id node", "id label").where("false")
+    merged, keys = merge_groups(people, none, "k", "v")
+    assert "Aggregate" not in merged._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, merged.collect())) == [(1, 1, "Ann", 5), (2, 1, None, 6)]
+    assert sorted(map(tuple, keys.collect())) == [(1, 1), (2, 2)]

@@ -325,17 +325,19 @@ def merge_groups(records: DataFrame, groups: DataFrame, key: str, version: str)
     the value of the member with the greatest ``version`` among those that have one, ties
     to the smallest key; NULL, empty and blank text are no value.  The merged rows hold
     ``surviving_key``, ``n_members``, the columns and ``last_version``.  Groups are merged
-    by partial aggregates, so a large one costs a row a task.
+    by partial aggregates, so a large one costs a row a task; records that stand alone
+    are not aggregated.
     """
-    joined = records.join(groups, records[key] == groups["node"], "left").withColumn("surviving_key", F.coalesce("label", key))
-
-    def best(field: T.StructField) -> Column:
-        c = F.col(field.name)
-        known = c.isNotNull() & (F.trim(c) != "") if isinstance(field.dataType, T.StringType) else c.isNotNull()
-        return F.max_by(c, F.when(known, F.struct(F.col(version), -F.col(key)))).alias(field.name)
-
-    merged = joined.groupBy("surviving_key").agg(
-        F.count(F.lit(1)).alias("n_members"), *[best(f) for f in records.schema if f.name not in (key, version)],
+    value = {f.name: F.when(F.trim(f.name) != "", F.col(f.name)) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+             for f in records.schema if f.name not in (key, version)}
+    known = records.select(key, version, *[c.alias(name) for name, c in value.items()])
+    order = F.struct(F.col(version), -F.col(key))
+    together = known.join(groups, known[key] == groups["node"]).groupBy(F.col("label").alias("surviving_key")).agg(
+        F.count(F.lit(1)).alias("n_members"), *[F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in value],
         F.max(version).alias("last_version"),
     )
-    return merged, joined.select(key, "surviving_key")
+    alone = known.join(groups, known[key] == groups["node"], "left_anti").select(
+        F.col(key).alias("surviving_key"), F.lit(1).cast("bigint").alias("n_members"), *value, F.col(version).alias("last_version")
+    )
+    keys = records.select(key).join(groups, records[key] == groups["node"], "left").select(key, F.coalesce("label", key).alias("surviving_key"))
+    return together.unionByName(alone), keys
