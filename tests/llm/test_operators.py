@@ -195,6 +195,19 @@ def test_tree_scores(documents, most_grams):
     assert [x for r in sorted((r.doc_id or 0, r.score) for r in got) for x in r] == pytest.approx([x for r in want for x in r], rel=1e-5)
 
 
+def test_counts_travel_packed(documents):
+    lines = [suffix_tree.read((r.text or "").encode())[1].replace(b"\n", b"\0") for r in documents.collect()]
+    want = Counter((bytes(4) + line)[i : i + 5] for line in lines for i in range(len(line)))
+    texts = documents.select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), F.lit(True).alias("learned"), F.lit(False).alias("scored"))
+    rows = suffix_tree.corpus_counts(texts.coalesce(1)).where("word IS NULL").collect()
+    got = Counter()
+    for r in rows:
+        code, n, uses = suffix_tree._unpacked(bytes(r.grams))
+        assert not uses.any() and len({c >> 8 & 0xFFFFFF for c in code.tolist()}) < 10
+        got.update({(c & (1 << 40) - 1).to_bytes(5, "big"): m for c, m in zip(code.tolist(), n.tolist())})
+    assert got == want and len(rows) < len(want)
+
+
 def test_rare_contexts_count_in_a_larger_corpus(spark):
     filler, phrase = prose(12_000, 7), "qzxjv wkpyq fghd"
     texts = spark.range(160).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 12, phrase).otherwise(filler).alias("text"))
