@@ -1,5 +1,6 @@
 """The corpus operators against plain Python, on small rows made up for the tests."""
 
+import gc
 import os
 import random
 import re
@@ -122,6 +123,12 @@ def test_pieces(documents):
         assert own.encode(texts[a : a + 500]) == library.encode(texts[a : a + 500], add_eos=True)
 
 
+def test_encoding_is_not_held_up_by_garbage_collection():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file, pieces._encoder(file.read()) as own:
+        assert not gc.isenabled() and own.encode(["a b"]) == own.library.encode(["a b"], add_eos=True)
+    assert gc.isenabled()
+
+
 def test_quality_rules(documents, nothing):
     weights = target_ratio.ratio_weights(documents, documents.where("doc_id = 14"))
     for r in target_ratio.quality_rules(documents, weights).collect():

@@ -229,14 +229,20 @@ class PieceEncoder:
 @contextmanager
 def _encoder(model: bytes) -> Iterator[PieceEncoder]:
     """An encoder for one task.  Its states refer to one another, so they are collected
-    at the end; else a reused Python worker would hold them through later work."""
-    own = PieceEncoder(model)
+    at the end; else a reused Python worker would hold them through later work.  Until then
+    there is nothing to collect, and looking for it takes a tenth of the time."""
+    collecting, own = gc.isenabled(), None
+    gc.disable()
     try:
+        own = PieceEncoder(model)
         yield own
     finally:
-        own.start.known.clear()
-        own.ids.clear()
+        if own:
+            own.start.known.clear()
+            own.ids.clear()
         del own
+        if collecting:
+            gc.enable()
         gc.collect()
 
 
