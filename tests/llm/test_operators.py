@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 from math import log, log10
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -129,6 +130,21 @@ def test_encoding_is_not_held_up_by_garbage_collection():
     assert gc.isenabled()
 
 
+@pytest.mark.parametrize("code", [pieces.encode, pieces.round_trip])
+def test_ids_of_a_large_batch_leave_in_blocks(code, monkeypatch):
+    import sentencepiece
+
+    monkeypatch.setattr(pieces.F, "arrow_udf", lambda kind: lambda function: function)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    texts = ["many words " * 30_000, None, "a b", ""] * 8
+    parts = list(code(iter([pa.array(texts), pa.array([], pa.string())]), model))
+    sizes = list(map(len, parts))
+    assert sum(sizes) == len(texts) and max(sizes) <= 16
+    ids = [r["ids"] if isinstance(r, dict) else r for part in parts for r in part.to_pylist()]
+    assert ids == sentencepiece.SentencePieceProcessor(model_proto=model).encode([t or "" for t in texts], add_eos=True)
+
+
 def test_quality_rules(documents, nothing):
     weights = target_ratio.ratio_weights(documents, documents.where("doc_id = 14"))
     for r in target_ratio.quality_rules(documents, weights).collect():

@@ -246,10 +246,12 @@ def _encoder(model: bytes) -> Iterator[PieceEncoder]:
         gc.collect()
 
 
-def _blocks(texts: pa.Array) -> Iterator[list[str]]:
-    """The texts in blocks of bounded size, NULL as empty."""
-    for part in slices(texts.cast(pa.binary()).fill_null(b""), BLOCK):
-        yield part.cast(pa.string()).to_pylist()
+def _blocks(batches: Iterator[pa.Array]) -> Iterator[list[str]]:
+    """The texts in blocks of bounded size, NULL as empty.  What is made of a block goes back to
+    Spark by itself: ids take more room than their text, so those of a whole batch are never held."""
+    for texts in batches:
+        for part in slices(texts.cast(pa.binary()).fill_null(b""), BLOCK):
+            yield part.cast(pa.string()).to_pylist()
 
 
 def encode(text: Column, model: bytes) -> Column:
@@ -259,9 +261,8 @@ def encode(text: Column, model: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with _encoder(model) as own:
-            for texts in batches:
-                packed = [pa.array(own.encode(block), kind) for block in _blocks(texts)]
-                yield pa.concat_arrays(packed) if packed else pa.array([], kind)
+            for block in _blocks(batches):
+                yield pa.array(own.encode(block), kind)
 
     return apply(text)
 
@@ -285,12 +286,9 @@ def round_trip(text: Column, model: bytes) -> Column:
     @F.arrow_udf("ids array<int>, decoded string")
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with _encoder(model) as own:
-            for texts in batches:
-                packed = []
-                for block in _blocks(texts):
-                    ids = own.encode(block)
-                    parts = [pa.array(ids, kind[0].type), pa.array(own.library.decode(ids), pa.string())]
-                    packed.append(pa.StructArray.from_arrays(parts, fields=list(kind)))
-                yield pa.concat_arrays(packed) if packed else pa.array([], kind)
+            for block in _blocks(batches):
+                ids = own.encode(block)
+                parts = [pa.array(ids, kind[0].type), pa.array(own.library.decode(ids), pa.string())]
+                yield pa.StructArray.from_arrays(parts, fields=list(kind))
 
     return apply(text)
